@@ -8,10 +8,6 @@ from sitelens.operators import business_stats as bs
 from sitelens.plans.inputs import Inputs
 
 
-def city_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bs.city_vocabulary(Inputs(spark, data_dir).table("business"))
-
-
 def category_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return bs.category_vocabulary(Inputs(spark, data_dir).table("business"))
 

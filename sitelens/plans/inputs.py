@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sitelens.functions.literals import decode_dict_literal
 from sitelens.operators import cohorts, market, searches
 from sitelens.sources.tables import read_table
+from sitelens.sources.workspace import shared_dir
 
 
 class Inputs:
@@ -44,17 +45,26 @@ class Inputs:
     def search_quarantine(self) -> DataFrame:
         return searches.type_searches(self.table("searches"))[1]
 
+    def reusable(self, df: DataFrame) -> DataFrame:
+        """Materialise a result that later steps read several times.
+
+        Reliable checkpoints go to the shared ``spark.checkpoint.dir``, so
+        the result survives executor loss and its lineage is cut.
+        """
+        shared_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     @cached_property
     def located(self) -> DataFrame:
-        return searches.geocode(self.typed_searches, self.table("gazetteer"))
+        return self.reusable(searches.geocode(self.typed_searches, self.table("gazetteer")))
 
     @cached_property
     def market(self) -> DataFrame:
-        return market.search_market(self.typed_searches, self.located, self.business)
+        return self.reusable(market.search_market(self.typed_searches, self.located, self.business))
 
     @cached_property
     def members(self) -> DataFrame:
-        return cohorts.cohort_members(self.market, self.k)
+        return self.reusable(cohorts.cohort_members(self.market, self.k))
 
     @cached_property
     def top(self) -> DataFrame:

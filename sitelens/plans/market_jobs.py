@@ -10,16 +10,13 @@ from sitelens.operators import aggregates, cohorts, market, profiles, searches
 from sitelens.operators.business_stats import city_vocabulary
 from sitelens.plans.inputs import Inputs
 from sitelens.sources import loaders
+from sitelens.sources.workspace import data_key, output_dir
 
 
 def popularity_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).business.select("business_id", "ratings")
 
 
-def load_searches_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).typed_searches
-
-
 def geocode_searches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).located
 
@@ -104,7 +101,11 @@ def common_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_business_maps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flattened map rows; the count of unreadable texts per field is written
+    beside them as ``unreadable_map_counts``."""
     inp = Inputs(spark, data_dir)
+    loaders.unreadable_map_counts(inp.table("business")).write.mode("overwrite").parquet(
+        output_dir(spark, "decode_business_maps", data_key(data_dir), "unreadable_map_counts"))
     maps = inp.business_maps
     return maps.select("business_id", F.inline(F.array(
         F.struct(F.lit("attributes").alias("field"), F.col("attributes").alias("m")),
@@ -122,11 +123,6 @@ def decode_attributes_quote_swap_job(spark: SparkSession, data_dir: str) -> Data
     return b.select("business_id", parsed.alias("parsed"), as_map.alias("attributes"))
 
 
-def load_business_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    good, _ = loaders.load_business(Inputs(spark, data_dir).table("business"))
-    return good
-
-
 def duplicate_search_posts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.duplicate_posts(Inputs(spark, data_dir).table("searches"))
 

@@ -7,6 +7,7 @@ folders.  The setting is read from the session, never invented here.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -28,3 +29,9 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's tables below the shared folder."""
     return os.path.join(shared_dir(spark), "sitelens", *parts)
+
+
+def data_key(data_dir: str) -> str:
+    """Short stable name for an input folder, so tables fed from different
+    folders never merge into each other."""
+    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
