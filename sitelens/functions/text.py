@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Leading or trailing white space under Unicode rules (Java's (?U) flag),
@@ -21,7 +22,7 @@ def blank_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _casefold(s: pd.Series) -> pd.Series:
     return s.str.casefold()
 

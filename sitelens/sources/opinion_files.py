@@ -1,7 +1,7 @@
 """Opinion files: one CSV file set per mining run and cohort.
 
 Files carry a header and, first, the unnamed row index.  Sentences hold
-commas, doubled quotes and newlines, so every field is quoted and files
+commas, doubled quotes and newlines, so such fields are quoted and files
 are read back with multi-line parsing, bound by header name.
 """
 
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from sitelens import schemas
 
-_CSV = {"header": "true", "quoteAll": "true", "escape": '"', "multiLine": "true",
-        "nullValue": "\u0000", "emptyValue": ""}
+# NULL is written as \N; an empty text stays a quoted empty field.
+_CSV = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\\N"}
 
 
 def write_opinions(opinions: DataFrame, path: str) -> None:
