@@ -28,7 +28,7 @@ DICT_LITERAL = rf"^\s*\{{\s*(?:{_PAIR}(?:\s*,\s*{_PAIR})*\s*,?\s*)?\}}\s*$"
 # The same pair with the key and the value captured, for extraction.
 PAIR_CAPTURE = rf"({_STRING})\s*:\s*({_VALUE})"
 
-_QUOTED = r"""(?s)^([uUrR]?)(['"])(.*)\2$"""
+_STRING_BODY = r"""(?s)^[uUrR]?['"](.*)['"]$"""
 
 
 def is_dict_literal(text: Column) -> Column:
@@ -48,29 +48,33 @@ def _unescape(body: Column) -> Column:
 
 
 def literal_text(token: Column) -> Column:
-    """Text of one literal token: string content, or the bare word itself."""
-    prefix = F.regexp_extract(token, _QUOTED, 1)
-    body = F.regexp_extract(token, _QUOTED, 3)
-    is_string = token.rlike(_QUOTED)
-    decoded = F.when(F.lower(prefix) == "r", body).otherwise(_unescape(body))
-    return F.when(is_string, decoded).otherwise(token)
+    """Text of one literal token: string content, or the bare word itself.
+
+    Tokens come from ``PAIR_CAPTURE``, so a token whose first or second
+    character is a quote is a string literal.
+    """
+    body = F.regexp_extract(token, _STRING_BODY, 1)
+    is_string = token.rlike("""^[uUrR]?['"]""")
+    is_raw = token.rlike("^[rR]")
+    return (F.when(~is_string, token)
+            .when(is_raw, body)
+            .when(F.contains(body, F.lit("\\")), _unescape(body))
+            .otherwise(body))
 
 
 def decode_dict_literal(text: Column) -> Column:
     """``map<string,string>`` of a dict-literal text; NULL when NULL or unreadable."""
     keys = F.regexp_extract_all(text, F.lit(PAIR_CAPTURE), F.lit(1))
     values = F.regexp_extract_all(text, F.lit(PAIR_CAPTURE), F.lit(2))
-    entries = F.transform(
-        keys, lambda k, i: F.struct(literal_text(k).alias("key"),
-                                    literal_text(F.get(values, i)).alias("value")))
-    # A key repeated later in the literal overrides this one.
-    last_wins = F.filter(
-        entries,
-        lambda e, i: F.coalesce(
-            F.array_position(F.slice(entries.getField("key"), i + 2, F.size(entries) + 1),
-                             e.getField("key")),
-            F.lit(0)) == 0)
-    return F.when(text.rlike(DICT_LITERAL), F.map_from_entries(last_wins))
+    entries = F.arrays_zip(keys.alias("k"), values.alias("v"))
+    empty = F.create_map().cast("map<string,string>")
+    # Fold left to right; a key seen again replaces the earlier entry.
+    folded = F.aggregate(
+        entries, empty,
+        lambda acc, e: F.map_concat(
+            F.map_filter(acc, lambda k, _v: k != literal_text(e.getField("k"))),
+            F.create_map(literal_text(e.getField("k")), literal_text(e.getField("v")))))
+    return F.when(text.rlike(DICT_LITERAL), folded)
 
 
 def decode_quote_swapped_json(text: Column) -> tuple[Column, Column]:

@@ -88,39 +88,55 @@ def radius_join(centres: DataFrame, business: DataFrame) -> DataFrame:
 
 
 def _match_patterns(patterns: DataFrame, texts: DataFrame) -> DataFrame:
-    """(pattern, categories) where the text holds a match of the pattern.
+    """(category_pattern, categories) where the pattern selects the text.
 
     The pattern is a case-insensitive, Unicode-aware, unanchored regular
-    expression.  Both sides are distinct values, so the number of regex
-    evaluations is (distinct patterns) x (distinct category texts), not
-    searches x businesses.  The pattern side is broadcast when small.
+    expression; a NULL pattern selects every text, NULL included, while a
+    NULL text matches no pattern.  Both sides are distinct values, so the
+    number of regex evaluations is (distinct patterns) x (distinct category
+    texts), never searches x businesses.  The pattern side is broadcast when
+    its row count is within ``MAX_BROADCAST_PATTERNS``.
     """
-    cond = F.expr("regexp_like(categories, concat('(?iu)', category_pattern))")
+    cond = (F.col("category_pattern").isNull()
+            | F.coalesce(F.expr("regexp_like(categories, concat('(?iu)', category_pattern))"),
+                         F.lit(False)))
     n_patterns = patterns.count()
     if n_patterns <= MAX_BROADCAST_PATTERNS:
         return texts.join(F.broadcast(patterns), cond)
     # Beyond the broadcast bound, match block by block: patterns are hashed
     # into buckets and every text is offered to each bucket, so each task
     # evaluates one bucket of patterns against a slice of texts.
-    buckets = max(1, n_patterns // MAX_BROADCAST_PATTERNS + 1)
+    buckets = n_patterns // MAX_BROADCAST_PATTERNS + 1
     p = patterns.withColumn("_b", F.pmod(F.xxhash64("category_pattern"), F.lit(buckets)))
     t = texts.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     return t.join(p, "_b").where(cond).drop("_b")
 
 
+def category_market(searches: DataFrame, business: DataFrame) -> DataFrame:
+    """(search_id, business_id) for searches matched on category alone.
+
+    Searches meet businesses only through equi-joins: search to its
+    pattern, pattern to each matching category text, text to the
+    businesses carrying it.  NULL keys compare equal on both joins, so a
+    search without a pattern reaches every business.
+    """
+    s = searches.select("search_id", "category_pattern")
+    patterns = s.select("category_pattern").distinct()
+    texts = business.select("categories").distinct()
+    matched = _match_patterns(patterns, texts)
+    by_pattern = s.join(matched, s.category_pattern.eqNullSafe(matched.category_pattern)) \
+        .select("search_id", matched.categories)
+    b = business.select("business_id", "categories")
+    return by_pattern.join(b, by_pattern.categories.eqNullSafe(b.categories)) \
+        .select("search_id", "business_id")
+
+
 def category_filter(searches: DataFrame, business: DataFrame) -> DataFrame:
     """(search_id, business_id) where the search's pattern matches the categories.
 
     Searches without a pattern give no rows here; NULL categories never match.
     """
-    with_pattern = searches.where(F.col("category_pattern").isNotNull()) \
-        .select("search_id", "category_pattern")
-    patterns = with_pattern.select("category_pattern").distinct()
-    texts = business.where(F.col("categories").isNotNull()).select("categories").distinct()
-    matched = _match_patterns(patterns, texts)
-    return (with_pattern.join(matched, "category_pattern")
-            .join(business.select("business_id", "categories"), "categories")
-            .select("search_id", "business_id"))
+    return category_market(searches.where(F.col("category_pattern").isNotNull()), business)
 
 
 def search_market(typed_searches: DataFrame, located: DataFrame, business: DataFrame) -> DataFrame:
@@ -146,10 +162,8 @@ def search_market(typed_searches: DataFrame, located: DataFrame, business: DataF
             .select("search_id", "business_id", "distance_km", "ratings"))
 
     open_ = s.where(F.col("place").isNull() | F.col("radius_km").isNull())
-    by_pattern = (category_filter(open_, biz)
-                  .join(biz.select("business_id", "ratings"), "business_id"))
-    everything = (open_.where(F.col("category_pattern").isNull()).select("search_id")
-                  .join(biz.select("business_id", "ratings"), how="cross"))
-    anywhere = by_pattern.unionByName(everything).select(
-        "search_id", "business_id", F.lit(None).cast("double").alias("distance_km"), "ratings")
+    anywhere = (category_market(open_, biz)
+                .join(biz.select("business_id", "ratings"), "business_id")
+                .select("search_id", "business_id",
+                        F.lit(None).cast("double").alias("distance_km"), "ratings"))
     return near.unionByName(anywhere)
