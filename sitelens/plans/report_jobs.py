@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sitelens.functions.text import strip_unicode
 from sitelens.operators import aggregates, cohorts, market, opinions, profiles
 from sitelens.plans.inputs import Inputs
-from sitelens.sources.workspace import output_dir
+from sitelens.sources.workspace import data_key, output_dir
 
 SITE_RADIUS_KM = 5.0
 
@@ -102,7 +102,7 @@ def market_report(spark: SparkSession, data_dir: str, out_dir: str, k: int = 10,
 
 
 def market_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market_report(spark, data_dir, output_dir(spark, "market_report"))
+    return market_report(spark, data_dir, output_dir(spark, "market_report", data_key(data_dir)))
 
 
 def score_all_sites(business: DataFrame, radius_km: float = SITE_RADIUS_KM) -> DataFrame:
