@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +50,14 @@ class Inputs:
     def reusable(self, df: DataFrame) -> DataFrame:
         """Materialise a result that later steps read several times.
 
-        Reliable checkpoints go to the shared ``spark.checkpoint.dir``, so
-        the result survives executor loss and its lineage is cut.
+        The rows are written as a Parquet table in a fresh folder below the
+        shared ``spark.checkpoint.dir`` and read back, so the result
+        survives executor loss, its lineage is cut and later reads are
+        columnar.
         """
-        shared_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = os.path.join(shared_dir(self.spark), "sitelens", "reuse", uuid.uuid4().hex)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def located(self) -> DataFrame:

@@ -56,7 +56,7 @@ class Mining:
 
     @cached_property
     def sentiments(self) -> DataFrame:
-        return tm.sentence_sentiment(self.annotated, self.sentences)
+        return self.inp.reusable(tm.sentence_sentiment(self.annotated, self.sentences))
 
     @cached_property
     def mentions(self) -> DataFrame:
