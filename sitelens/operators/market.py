@@ -87,7 +87,29 @@ def radius_join(centres: DataFrame, business: DataFrame) -> DataFrame:
             .drop("radius_km"))
 
 
-def _match_patterns(patterns: DataFrame, texts: DataFrame) -> DataFrame:
+CATEGORY_MODES = ("regex", "literal", "tag")
+
+
+def category_matches(mode: str = "regex") -> F.Column:
+    """Does ``categories`` satisfy ``category_pattern``?
+
+    ``regex``: case-insensitive, Unicode-aware, unanchored regular
+    expression (the form's behaviour; ``pet`` matches ``Carpet``).
+    ``literal``: the typed text occurs anywhere, ignoring case, with no
+    regex meaning, so a stray ``(`` cannot fail a batch.  ``tag``: the
+    typed text equals one comma-separated label, ignoring case and blanks.
+    """
+    if mode == "regex":
+        return F.expr("regexp_like(categories, concat('(?iu)', category_pattern))")
+    if mode == "literal":
+        return F.contains(F.lower("categories"), F.lower("category_pattern"))
+    if mode == "tag":
+        labels = F.transform(F.split(F.lower("categories"), ","), lambda x: F.trim(x))
+        return F.array_contains(labels, F.trim(F.lower("category_pattern")))
+    raise ValueError(f"mode must be one of {CATEGORY_MODES}")
+
+
+def _match_patterns(patterns: DataFrame, texts: DataFrame, mode: str = "regex") -> DataFrame:
     """(category_pattern, categories) where the pattern selects the text.
 
     The pattern is a case-insensitive, Unicode-aware, unanchored regular
@@ -97,9 +119,7 @@ def _match_patterns(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     texts), never searches x businesses.  The pattern side is broadcast when
     its row count is within ``MAX_BROADCAST_PATTERNS``.
     """
-    cond = (F.col("category_pattern").isNull()
-            | F.coalesce(F.expr("regexp_like(categories, concat('(?iu)', category_pattern))"),
-                         F.lit(False)))
+    cond = F.col("category_pattern").isNull() | F.coalesce(category_matches(mode), F.lit(False))
     n_patterns = patterns.count()
     if n_patterns <= MAX_BROADCAST_PATTERNS:
         return texts.join(F.broadcast(patterns), cond)
@@ -112,7 +132,7 @@ def _match_patterns(patterns: DataFrame, texts: DataFrame) -> DataFrame:
     return t.join(p, "_b").where(cond).drop("_b")
 
 
-def category_market(searches: DataFrame, business: DataFrame) -> DataFrame:
+def category_market(searches: DataFrame, business: DataFrame, mode: str = "regex") -> DataFrame:
     """(search_id, business_id) for searches matched on category alone.
 
     Searches meet businesses only through equi-joins: search to its
@@ -123,7 +143,7 @@ def category_market(searches: DataFrame, business: DataFrame) -> DataFrame:
     s = searches.select("search_id", "category_pattern")
     patterns = s.select("category_pattern").distinct()
     texts = business.select("categories").distinct()
-    matched = _match_patterns(patterns, texts)
+    matched = _match_patterns(patterns, texts, mode)
     by_pattern = s.join(matched, s.category_pattern.eqNullSafe(matched.category_pattern)) \
         .select("search_id", matched.categories)
     b = business.select("business_id", "categories")
@@ -131,22 +151,24 @@ def category_market(searches: DataFrame, business: DataFrame) -> DataFrame:
         .select("search_id", "business_id")
 
 
-def category_filter(searches: DataFrame, business: DataFrame) -> DataFrame:
+def category_filter(searches: DataFrame, business: DataFrame, mode: str = "regex") -> DataFrame:
     """(search_id, business_id) where the search's pattern matches the categories.
 
     Searches without a pattern give no rows here; NULL categories never match.
     """
-    return category_market(searches.where(F.col("category_pattern").isNotNull()), business)
+    return category_market(searches.where(F.col("category_pattern").isNotNull()), business, mode)
 
 
-def search_market(typed_searches: DataFrame, located: DataFrame, business: DataFrame) -> DataFrame:
+def search_market(typed_searches: DataFrame, located: DataFrame, business: DataFrame,
+                  mode: str = "regex") -> DataFrame:
     """Each search's market: (search_id, business_id, distance_km, ratings).
 
     The radius condition applies when a search has both a place and a
     radius; then only businesses within the rounded radius of the resolved
     point qualify (none when the place was not found).  Otherwise every
     business qualifies with NULL distance.  The category condition applies
-    when the search has a pattern.
+    when the search has a pattern; ``mode`` selects how it matches (see
+    ``category_matches``).
     """
     biz = popularity_score(business).select(
         "business_id", "latitude", "longitude", "categories", "ratings")
@@ -158,11 +180,11 @@ def search_market(typed_searches: DataFrame, located: DataFrame, business: DataF
     near = (near.join(radial.select("search_id", "category_pattern"), "search_id")
             .join(biz.select("business_id", "categories", "ratings"), "business_id")
             .where(F.col("category_pattern").isNull()
-                   | F.expr("coalesce(regexp_like(categories, concat('(?iu)', category_pattern)), false)"))
+                   | F.coalesce(category_matches(mode), F.lit(False)))
             .select("search_id", "business_id", "distance_km", "ratings"))
 
     open_ = s.where(F.col("place").isNull() | F.col("radius_km").isNull())
-    anywhere = (category_market(open_, biz)
+    anywhere = (category_market(open_, biz, mode)
                 .join(biz.select("business_id", "ratings"), "business_id")
                 .select("search_id", "business_id",
                         F.lit(None).cast("double").alias("distance_km"), "ratings"))

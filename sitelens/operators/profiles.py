@@ -51,14 +51,24 @@ def attribute_pair_counts(members: DataFrame, business: DataFrame) -> DataFrame:
             .where(F.col("n") > 1))
 
 
-def common_attributes(pair_counts: DataFrame) -> DataFrame:
-    """Most shared value per key (ties to the smallest value), keys ordered by n."""
+def common_attributes(pair_counts: DataFrame, pick: str = "most") -> DataFrame:
+    """One value per key, keys ordered by how many members share it.
+
+    ``pick="most"`` keeps the most shared value (ties to the smallest
+    value).  ``pick="least"`` keeps the least shared of the repeated values,
+    as building a dict from pairs sorted by falling count does, while the
+    key keeps the position of its most shared value.
+    """
+    if pick not in ("most", "least"):
+        raise ValueError("pick must be 'most' or 'least'")
+    sign = -1 if pick == "most" else 1
     best = (pair_counts.groupBy("search_id", "cohort", "key")
-            .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("value"))).alias("b"))
+            .agg(F.min(F.struct((F.col("n") * sign).alias("sn"), F.col("value"))).alias("b"),
+                 F.max("n").alias("top_n"))
             .select("search_id", "cohort", "key", F.col("b.value").alias("value"),
-                    (-F.col("b.neg_n")).alias("n")))
-    w = Window.partitionBy("search_id", "cohort").orderBy(F.col("n").desc(), F.col("key").asc())
-    return best.withColumn("position", F.row_number().over(w))
+                    (F.col("b.sn") * sign).alias("n"), "top_n"))
+    w = Window.partitionBy("search_id", "cohort").orderBy(F.col("top_n").desc(), F.col("key").asc())
+    return best.withColumn("position", F.row_number().over(w)).drop("top_n")
 
 
 def business_listing(profile: DataFrame, market: DataFrame, business: DataFrame) -> DataFrame:

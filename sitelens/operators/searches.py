@@ -65,7 +65,16 @@ def geocode(typed_searches: DataFrame, gazetteer: DataFrame) -> DataFrame:
             .select("search_id", "lat", "lon", F.col("lat").isNotNull().alias("resolved")))
 
 
-def duplicate_posts(searches: DataFrame, window_seconds: int = 10) -> DataFrame:
+def _join_on_group(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """Left join on the text columns (NULL equals NULL) and the bucket."""
+    extra = [c for c in right.columns if c not in key and c != "bucket"]
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in key], F.col("bucket").alias("_r_bucket"), *extra)
+    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in key] + [left["bucket"] == r["_r_bucket"]]
+    return left.join(r, cond, "left").drop(*[f"_r_{c}" for c in key], "_r_bucket")
+
+
+def duplicate_posts(searches: DataFrame, window_seconds: int = 10,
+                    bucket_seconds: int = 3600) -> DataFrame:
     """Double submissions: (search_id, original_id).
 
     A search repeats an earlier one (or one at the same instant with a
@@ -73,27 +82,40 @@ def duplicate_posts(searches: DataFrame, window_seconds: int = 10) -> DataFrame:
     lies at most ``window_seconds`` before it.  Its original is the latest
     non-repeat with the same texts submitted no later than it.
 
-    Runs of posts are found with windows over the identical-text group, so
-    every group is handled in one sorted pass; no pairs are formed.
+    Identical texts can be very common (empty forms), so a text group is
+    never sorted in one task: rows are scanned within (texts, time bucket)
+    partitions, and what crosses bucket borders (the last post of the
+    nearest earlier bucket, the latest earlier non-repeat) is carried by a
+    scan over bucket summaries, one row per bucket.  Buckets are longer
+    than the window, so only the nearest earlier bucket can hold a post
+    within the window.
     """
-    key = [F.col("category"), F.col("address"), F.col("distance")]
-    order = Window.partitionBy(*key).orderBy("submitted_at", "search_id")
-    prev_t = F.lag("submitted_at").over(order)
-    # A search is a repeat if any earlier same-text post lies within W; the
-    # nearest earlier post is the previous one in (time, id) order.
-    staged = searches.select(
-        "search_id", "submitted_at", *key,
-        (prev_t.isNotNull()
-         & (F.col("submitted_at").cast("double") - prev_t.cast("double") <= window_seconds)
-         ).alias("is_repeat"))
-    order2 = Window.partitionBy(*key).orderBy("submitted_at", "search_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (staged
-            .select("search_id", "is_repeat",
-                    F.last(F.when(~F.col("is_repeat"), F.col("search_id")), ignorenulls=True)
-                    .over(order2).alias("original_id"))
-            .where("is_repeat")
-            .select("search_id", "original_id"))
+    key = ["category", "address", "distance"]
+    window_us = window_seconds * 1_000_000
+    us = F.unix_micros("submitted_at")
+    rows = searches.select("search_id", *key, us.alias("t"),
+                           F.floor(us / (bucket_seconds * 1_000_000)).alias("bucket"))
+    in_bucket = Window.partitionBy(*key, "bucket").orderBy("t", "search_id")
+    by_bucket = Window.partitionBy(*key).orderBy("bucket")
+    rows = rows.withColumn("prev_t", F.lag("t").over(in_bucket))
+
+    carry = (rows.groupBy(*key, "bucket").agg(F.max("t").alias("last_t"))
+             .withColumn("carry_t", F.lag("last_t").over(by_bucket)).drop("last_t"))
+    rows = _join_on_group(rows, carry, key)
+    prev = F.coalesce(F.col("prev_t"), F.col("carry_t"))
+    rows = rows.withColumn("is_repeat", prev.isNotNull() & (F.col("t") - prev <= window_us))
+
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    original = F.when(~F.col("is_repeat"), F.col("search_id"))
+    rows = rows.withColumn("local_original", F.last(original, ignorenulls=True).over(upto))
+    summary = (rows.groupBy(*key, "bucket")
+               .agg(F.max_by(original, F.when(~F.col("is_repeat"), F.struct("t", "search_id")))
+                    .alias("bucket_original")))
+    summary = summary.withColumn("carry_original", F.last("bucket_original", ignorenulls=True).over(
+        by_bucket.rowsBetween(Window.unboundedPreceding, -1))).drop("bucket_original")
+    repeats = _join_on_group(rows.where(F.col("is_repeat")), summary, key)
+    return repeats.select("search_id",
+                          F.coalesce("local_original", "carry_original").alias("original_id"))
 
 
 def validate_categories(searches: DataFrame, category_terms: DataFrame) -> DataFrame:

@@ -143,3 +143,35 @@ def test_opinion_files_round_trip(spark, tmp_path):
     opinion_files.write_opinions(df, path)
     back = sorted(tuple(r) for r in opinion_files.read_opinions_typed(spark, path).collect())
     assert back == sorted(rows)
+
+
+def _duplicates_brute(rows, w):
+    out = {}
+    order = sorted(rows, key=lambda r: (r[1], r[0]))
+    repeat = {}
+    for i, a in enumerate(order):
+        repeat[a[0]] = any(b[2:] == a[2:] and 0 <= (a[1] - b[1]).total_seconds() <= w
+                           for b in order[:i])
+    for i, a in enumerate(order):
+        if repeat[a[0]]:
+            cands = [b for b in order[:i] if b[2:] == a[2:] and not repeat[b[0]]]
+            out[a[0]] = cands[-1][0] if cands else None
+    return out
+
+
+def test_duplicate_posts_across_buckets(spark):
+    import datetime as dt
+    import random
+    rnd = random.Random(7)
+    t0 = dt.datetime(2024, 3, 1, 0, 0, 0)
+    rows, t = [], t0
+    for i in range(300):
+        t += dt.timedelta(seconds=rnd.choice([0, 1, 3, 9, 10, 11, 30]))
+        texts = rnd.choice([(None, None, None), ("pizza", "X", "5"), ("pizza", "X", None)])
+        rows.append((i, t) + texts)
+    s = spark.createDataFrame(rows, "search_id long, submitted_at timestamp, category string, "
+                                    "address string, distance string")
+    expected = _duplicates_brute(rows, 10)
+    for bucket in (3600, 11, 25):
+        got = {r.search_id: r.original_id for r in searches.duplicate_posts(s, 10, bucket).collect()}
+        assert got == expected
