@@ -39,6 +39,17 @@ class Inputs:
             decode_dict_literal(F.col("attributes")).alias("attributes"),
             decode_dict_literal(F.col("hours")).alias("hours"))
 
+    @cached_property
+    def member_maps(self) -> DataFrame:
+        """Decoded maps of cohort members only: the join comes before the decoding."""
+        ids = self.members.select("business_id").distinct()
+        raw = self.table("business").select("business_id", "attributes", "hours") \
+            .join(ids, "business_id", "left_semi")
+        return raw.select(
+            "business_id",
+            decode_dict_literal(F.col("attributes")).alias("attributes"),
+            decode_dict_literal(F.col("hours")).alias("hours"))
+
     @cached_property
     def typed_searches(self) -> DataFrame:
         return searches.type_searches(self.table("searches"))[0]

@@ -86,18 +86,18 @@ def parse_opening_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typical_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return profiles.typical_hours(inp.top, profiles.opening_hours(inp.business_maps),
+    return profiles.typical_hours(inp.top, profiles.opening_hours(inp.member_maps),
                                   inp.searches_with_market)
 
 
 def attribute_pair_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return profiles.attribute_pair_counts(inp.members, inp.business_maps)
+    return profiles.attribute_pair_counts(inp.members, inp.member_maps)
 
 
 def common_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return profiles.common_attributes(profiles.attribute_pair_counts(inp.members, inp.business_maps))
+    return profiles.common_attributes(profiles.attribute_pair_counts(inp.members, inp.member_maps))
 
 
 def decode_business_maps_job(spark: SparkSession, data_dir: str) -> DataFrame:

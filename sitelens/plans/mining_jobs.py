@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitelens.operators import text_mining as tm
@@ -138,3 +138,50 @@ def negation_flip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mine_opinions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mining(spark, data_dir).opinions
+
+
+def search_keywords(opinion_rows: DataFrame, hi: float = 0.9, lo: float = -0.7,
+                    min_count: int = 2) -> DataFrame:
+    """Keyword tables of each search's own cohorts from freshly mined opinions.
+
+    The saved-file keyword table is keyed by (batch, cohort); here the
+    mined mentions of every search play the role of one batch, so each
+    search gets keywords drawn from its own top and bottom businesses.
+    Tie order inside a sentence and document follows (source_rank, doc_id,
+    sent_idx, tok_idx), the corpus order of reviews before tips.
+    """
+    from sitelens.operators import opinions as op
+    ordered = opinion_rows.select(
+        F.col("search_id").alias("batch_id"), "cohort", "feature", "sentence", "sentiment",
+        F.row_number().over(
+            Window.partitionBy("search_id", "cohort")
+            .orderBy("source_rank", F.col("doc_id").asc_nulls_last(), "sent_idx", "tok_idx", "_copy")
+        ).cast("long").alias("row_idx"))
+    table = op.review_insights(ordered, hi, lo, min_count)
+    return table.withColumnRenamed("batch_id", "search_id")
+
+
+def search_positive_share(opinion_rows: DataFrame) -> DataFrame:
+    """Per search: share of mined mentions (both cohorts) scoring above 0.4 after rounding."""
+    from sitelens.operators import opinions as op
+    return (op.positive_share(opinion_rows.withColumnRenamed("search_id", "batch_id"))
+            .withColumnRenamed("batch_id", "search_id"))
+
+
+def search_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search_keywords(Mining(spark, data_dir).opinions)
+
+
+def search_success_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The success score with the positive share mined from each search's own cohorts."""
+    from sitelens.operators import aggregates
+    m = Mining(spark, data_dir)
+    inp = m.inp
+    stats = aggregates.market_means(
+        inp.market.join(inp.business.select("business_id", "is_open", "stars"), "business_id"))
+    share = search_positive_share(m.opinions).select("search_id", "positive_pct")
+    out = (inp.typed_searches.select("search_id")
+           .join(stats.select("search_id", "open_pct", "stars_pct"), "search_id", "left")
+           .join(share, "search_id", "left"))
+    score = aggregates.success_score(F.col("open_pct"), F.col("stars_pct"), F.col("positive_pct"))
+    return out.withColumn("score", score).withColumn("band", aggregates.score_band(F.col("score")))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitelens.functions.literals import decode_dict_literal
 from sitelens.functions.text import strip_unicode
 from sitelens.operators import aggregates, cohorts, market, opinions, profiles
 from sitelens.plans.inputs import Inputs
@@ -88,10 +89,16 @@ def market_report(spark: SparkSession, data_dir: str, out_dir: str, k: int = 10,
     cohort_rows = spark.read.parquet(os.path.join(out_dir, "cohorts"))
     members = cohort_rows.where(F.col("cohort") != cohorts.OTHER)
     top = cohort_rows.where(F.col("cohort") == cohorts.TOP)
-    profiles.typical_hours(top, profiles.opening_hours(inp.business_maps),
+    member_ids = members.select("business_id").distinct()
+    member_maps = (inp.table("business").select("business_id", "attributes", "hours")
+                   .join(member_ids, "business_id", "left_semi")
+                   .select("business_id",
+                           decode_dict_literal(F.col("attributes")).alias("attributes"),
+                           decode_dict_literal(F.col("hours")).alias("hours")))
+    profiles.typical_hours(top, profiles.opening_hours(member_maps),
                            mkt.select("search_id").distinct()) \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "typical_hours"))
-    profiles.common_attributes(profiles.attribute_pair_counts(members, inp.business_maps)) \
+    profiles.common_attributes(profiles.attribute_pair_counts(members, member_maps)) \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "common_attributes"))
     saved = inp.table("saved_opinions")
     opinions.review_insights(saved).write.mode("overwrite") \
