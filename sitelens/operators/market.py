@@ -6,7 +6,8 @@ haversine test, so no search is compared with every business:
 * each search picks a grid level from its radius and latitude, fine enough
   that its bounding box covers at most 4 x 4 cells;
 * businesses are assigned one cell per level that some search uses (the
-  set of levels is a fixed, small domain, so it is broadcast safely);
+  set of levels comes from a fixed domain of 14 values, so it is read on the
+  driver and each business row is exploded into that many cells);
 * search cells and business cells meet in a shuffle join on
   ``(level, lat_cell, lon_cell)``; hot cells (a dense city) are split by
   adaptive skew-join handling;

@@ -77,7 +77,8 @@ def market_report(spark: SparkSession, data_dir: str, out_dir: str, k: int = 10,
     """
     inp = Inputs(spark, data_dir, k)
     market_path = os.path.join(out_dir, "market")
-    inp.market.write.mode("overwrite").parquet(market_path)
+    market.search_market(inp.typed_searches, inp.located, inp.business) \
+        .write.mode("overwrite").parquet(market_path)
     mkt = spark.read.parquet(market_path)
     inp.search_quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
 

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from sitelens.functions.literals import decode_dict_literal, is_dict_literal
 from sitelens.operators.market import popularity_score
 from sitelens.operators.searches import type_searches
+from sitelens.sources.workspace import shared_dir
 
 BUSINESS_COLUMNS = ["business_id", "name", "address", "city", "state", "postal_code",
                     "latitude", "longitude", "stars", "review_count", "is_open",
@@ -94,6 +95,7 @@ def merge_by_key(spark: SparkSession, delivery: DataFrame, table_path: str, key:
     keys (anti-join against the keys already stored), so merging the same
     or an overlapping delivery again adds nothing.  Returns the new rows.
     """
+    shared_dir(spark)
     fresh = delivery.dropDuplicates([key])
     if _exists(spark, table_path):
         stored = spark.read.parquet(table_path).select(key)

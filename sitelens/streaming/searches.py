@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sitelens import schemas
 from sitelens.operators import market, searches
 from sitelens.plans.report_jobs import batch_positive_share, report_summary
+from sitelens.sources.workspace import shared_dir
 
 
 def search_stream(spark: SparkSession, source_dir: str, file_glob: str = "searches*.parquet",
@@ -29,6 +30,7 @@ def start_search_reports(posts: DataFrame, business: DataFrame, gazetteer: DataF
     given its market and summarised exactly like the batch report, then
     written to its own batch folder (overwritten on replay).
     """
+    shared_dir(posts.sparkSession)
     biz = market.popularity_score(business)
     positive = batch_positive_share(saved_opinions, batch_id)
 
