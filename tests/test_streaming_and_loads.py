@@ -76,3 +76,24 @@ def test_merge_adds_exactly_new_keys(spark, tmp_path):
     loaders.merge_by_key(spark, b, path, "review_id")
     loaders.merge_by_key(spark, b, path, "review_id")
     assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [("r1", 1), ("r2", 2), ("r3", 3)]
+
+
+def test_search_reports_stream_matches_batch(spark, sf001, tmp_path):
+    from sitelens.plans import report_jobs
+    from sitelens.streaming import searches as ss
+    incoming = tmp_path / "posts"
+    incoming.mkdir()
+    table = pq.read_table(os.path.join(sf001, "searches.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), str(tmp_path / "searches-000.parquet"))
+    pq.write_table(table.slice(half), str(tmp_path / "searches-001.parquet"))
+    out, bad, ckpt = (str(tmp_path / n) for n in ("reports", "bad", "ckpt"))
+    for name in ("searches-000.parquet", "searches-001.parquet"):  # a restart per delivery
+        os.link(str(tmp_path / name), str(incoming / name))
+        q = ss.start_search_reports(ss.search_stream(spark, str(incoming)), read_table(spark, sf001, "business"),
+                                    read_table(spark, sf001, "gazetteer"),
+                                    read_table(spark, sf001, "saved_opinions"), out, bad, ckpt)
+        q.awaitTermination()
+    streamed = sorted(tuple(r) for r in spark.read.parquet(out).drop("batch").collect())
+    batch = sorted(tuple(r) for r in report_jobs.market_report(spark, sf001, str(tmp_path / "batch")).collect())
+    assert streamed == batch
