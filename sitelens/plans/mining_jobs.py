@@ -85,7 +85,7 @@ def cohort_feedback_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_sentences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _corpus_documents(spark, data_dir)
     return (tm.split_sentences(docs)
-            .join(docs.select("doc_key", "business_id", "source", "doc_id", "copies"), "doc_key"))
+            .join(docs.select("doc_key", "source", "doc_id", "copies"), "doc_key"))
 
 
 def tokenize_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def lexicon(spark):
 
 
 def _scores(spark, lexicon, sentences):
-    docs = spark.createDataFrame([(f"d{i}", s) for i, s in enumerate(sentences)], "doc_key string, text string")
+    docs = spark.createDataFrame([(f"d{i}", "b", s) for i, s in enumerate(sentences)],
+                                 "doc_key string, business_id string, text string")
     sents = tm.split_sentences(docs)
     ann = tm.annotate_tokens(tm.tokenize(sents), lexicon)
     out = {r.doc_key: r.sentiment for r in tm.sentence_sentiment(ann, sents).collect()}
@@ -55,7 +56,8 @@ def test_sentiment_rules(spark, lexicon):
 
 
 def test_head_is_nearest_noun(spark, lexicon):
-    docs = spark.createDataFrame([("d", "The pizza was not great and the staff rude.")], "doc_key string, text string")
+    docs = spark.createDataFrame([("d", "b", "The pizza was not great and the staff rude.")],
+                                 "doc_key string, business_id string, text string")
     ann = tm.annotate_tokens(tm.tokenize(tm.split_sentences(docs)), lexicon)
     heads = {r.token: r.head_idx for r in ann.collect()}
     assert heads["not"] == 1 and heads["great"] == 1 and heads["rude"] == 7 and heads["pizza"] is None
