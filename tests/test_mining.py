@@ -86,3 +86,24 @@ def test_search_keywords_brute_force(spark, mined):
     counts = strong.groupby(["search_id", "cohort", "feature"]).size()
     counts = counts[counts > 1]
     assert dict(zip(zip(got.search_id, got.cohort, got.feature), got.occurrences)) == counts.to_dict()
+
+
+def test_feature_mentions_brute_force(mined):
+    m, _, feats, _ = mined
+    got = m.mentions.toPandas()
+    nouns = m.annotated.where("pos = 'NOUN'").select(
+        "doc_key", "business_id", "sent_idx", "tok_idx", "word_key", "lemma").toPandas()
+    members = m.inp.members.select("search_id", "cohort", "business_id").toPandas()
+    f = {(r.search_id, r.cohort): set() for r in feats.itertuples()}
+    for r in feats.itertuples():
+        f[(r.search_id, r.cohort)].add(r.lemma)
+    rows = nouns.merge(members, on="business_id")
+    expected = set()
+    for r in rows.itertuples():
+        fs = f.get((r.search_id, r.cohort), set())
+        feature = r.word_key if r.word_key in fs else (r.lemma if r.lemma in fs else None)
+        if feature is not None:
+            expected.add((r.search_id, r.cohort, r.doc_key, r.sent_idx, r.tok_idx, feature))
+    got_set = set(zip(got.search_id, got.cohort, got.doc_key, got.sent_idx, got.tok_idx, got.feature))
+    assert len(got) == len(got_set)
+    assert got_set == expected
