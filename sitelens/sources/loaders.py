@@ -7,8 +7,6 @@ same delivery leaves the tables unchanged.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -113,11 +111,3 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
