@@ -57,11 +57,20 @@ def cohort_members(market: DataFrame, k: int = 10, disjoint: bool = False) -> Da
     return top.unionByName(bottom)
 
 
+def others(market: DataFrame, members: DataFrame) -> DataFrame:
+    """Market rows in neither cohort, given the cohort members."""
+    return market.join(members.select("search_id", "business_id"),
+                       ["search_id", "business_id"], "left_anti")
+
+
+def profile_of(market: DataFrame, members: DataFrame) -> DataFrame:
+    """Members plus the other market rows (NULL position)."""
+    rest = others(market, members).select(
+        "search_id", F.lit(OTHER).alias("cohort"), "business_id",
+        F.lit(None).cast("int").alias("position"), "ratings")
+    return members.select("search_id", "cohort", "business_id", "position", "ratings").unionByName(rest)
+
+
 def cohort_profile(market: DataFrame, k: int = 10) -> DataFrame:
     """Top, bottom and other rows of every market, with popularity position."""
-    members = cohort_members(market, k)
-    others = (market.join(members.select("search_id", "business_id"),
-                          ["search_id", "business_id"], "left_anti")
-              .select("search_id", F.lit(OTHER).alias("cohort"), "business_id",
-                      F.lit(None).cast("int").alias("position"), "ratings"))
-    return members.unionByName(others)
+    return profile_of(market, cohort_members(market, k))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import geo
+from sitelens.operators import cohorts
 
 # Category patterns are matched against distinct category texts; the
 # pattern side is broadcast when it has at most this many rows.
@@ -190,3 +191,129 @@ def search_market(typed_searches: DataFrame, located: DataFrame, business: DataF
                 .select("search_id", "business_id",
                         F.lit(None).cast("double").alias("distance_km"), "ratings"))
     return near.unionByName(anywhere)
+
+
+# --------------------------------------------------------------------------
+# Market summaries without listing whole markets
+#
+# A search without a radius has every business (of its pattern) as market,
+# so listing its market costs as much as the business table per search.
+# Statistics and cohorts only need per-pattern work: searches sharing a
+# pattern share a market.  Radius searches keep their (small) pair lists.
+
+
+def _split_searches(typed_searches: DataFrame, located: DataFrame):
+    s = typed_searches.select("search_id", "category_pattern", "place", "radius_km")
+    radial = s.where(F.col("place").isNotNull() & F.col("radius_km").isNotNull())
+    open_ = s.where(F.col("place").isNull() | F.col("radius_km").isNull()) \
+        .select("search_id", "category_pattern")
+    centres = (radial.join(located.where("resolved"), "search_id")
+               .select("search_id", "lat", "lon", "radius_km"))
+    return radial, centres, open_
+
+
+def radius_market(typed_searches: DataFrame, located: DataFrame, business: DataFrame,
+                  mode: str = "regex") -> DataFrame:
+    """Market rows of radius searches only: (search_id, business_id, distance_km)."""
+    radial, centres, _ = _split_searches(typed_searches, located)
+    biz = business.select("business_id", "latitude", "longitude", "categories")
+    near = radius_join(centres, biz)
+    return (near.join(radial.select("search_id", "category_pattern"), "search_id")
+            .join(biz.select("business_id", "categories"), "business_id")
+            .where(F.col("category_pattern").isNull()
+                   | F.coalesce(category_matches(mode), F.lit(False)))
+            .select("search_id", "business_id", "distance_km"))
+
+
+def _pattern_matches(open_searches: DataFrame, business: DataFrame, mode: str) -> DataFrame:
+    patterns = open_searches.select("category_pattern").distinct()
+    texts = business.select("categories").distinct()
+    return _match_patterns(patterns, texts, mode)
+
+
+def _to_searches(open_searches: DataFrame, per_pattern: DataFrame) -> DataFrame:
+    """Attach per-pattern rows to every search with that pattern (NULL equals NULL)."""
+    p = per_pattern.withColumnRenamed("category_pattern", "_pattern")
+    return (open_searches.join(p, open_searches.category_pattern.eqNullSafe(p._pattern))
+            .drop("_pattern", "category_pattern"))
+
+
+def _sums() -> list:
+    """Additive parts of the market statistics."""
+    return [F.count("*").alias("n"), F.count_if(F.col("is_open") == 1).alias("n_open"),
+            F.sum("is_open").alias("sum_open"), F.count("is_open").alias("cnt_open"),
+            F.sum("stars").alias("sum_stars"), F.count("stars").alias("cnt_stars")]
+
+
+def market_stats(typed_searches: DataFrame, located: DataFrame, business: DataFrame,
+                 mode: str = "regex") -> DataFrame:
+    """(search_id, market_size, open_count, closed_count, open_pct, stars_pct).
+
+    One row per search with a non-empty market.  Searches without a radius
+    are answered from sums per distinct category text, added up over the
+    texts their pattern matches: no search is paired with businesses.
+    """
+    _, _, open_ = _split_searches(typed_searches, located)
+    cols = ["n", "n_open", "sum_open", "cnt_open", "sum_stars", "cnt_stars"]
+    near = (radius_market(typed_searches, located, business, mode)
+            .join(business.select("business_id", "is_open", "stars"), "business_id")
+            .groupBy("search_id").agg(*_sums()))
+    per_text = business.groupBy("categories").agg(*_sums())
+    matched = _pattern_matches(open_, business, mode)
+    per_pattern = (matched.join(per_text, matched.categories.eqNullSafe(per_text.categories))
+                   .groupBy("category_pattern").agg(*[F.sum(c).alias(c) for c in cols]))
+    anywhere = _to_searches(open_, per_pattern).select("search_id", *cols)
+    sums = near.unionByName(anywhere).where(F.col("n") > 0)
+    return sums.select(
+        "search_id", F.col("n").cast("long").alias("market_size"),
+        F.col("n_open").cast("long").alias("open_count"),
+        (F.col("n") - F.col("n_open")).cast("long").alias("closed_count"),
+        (F.try_divide(F.col("sum_open").cast("double"), F.col("cnt_open")) * 100).alias("open_pct"),
+        (F.try_divide(F.col("sum_stars"), F.col("cnt_stars")) * 100 / 5).alias("stars_pct"))
+
+
+def market_star_bins(typed_searches: DataFrame, located: DataFrame, business: DataFrame,
+                     width: float = 0.5, mode: str = "regex") -> DataFrame:
+    """(search_id, bin, n): businesses per star bin, from per-text bin counts."""
+    _, _, open_ = _split_searches(typed_searches, located)
+    bin_ = (F.floor(F.col("stars") / width) * width).cast("double").alias("bin")
+    rated = business.where(F.col("stars").isNotNull())
+    near = (radius_market(typed_searches, located, business, mode)
+            .join(rated.select("business_id", bin_), "business_id")
+            .groupBy("search_id", "bin").agg(F.count("*").alias("n")))
+    per_text = rated.groupBy("categories", bin_).agg(F.count("*").alias("n"))
+    matched = _pattern_matches(open_, business, mode)
+    per_pattern = (matched.join(per_text, matched.categories.eqNullSafe(per_text.categories))
+                   .groupBy("category_pattern", "bin").agg(F.sum("n").alias("n")))
+    anywhere = _to_searches(open_, per_pattern).select("search_id", "bin", F.col("n").cast("long"))
+    return near.unionByName(anywhere)
+
+
+def market_cohorts(typed_searches: DataFrame, located: DataFrame, business: DataFrame,
+                   k: int = 10, disjoint: bool = False, mode: str = "regex") -> DataFrame:
+    """(search_id, cohort, business_id, position, ratings) for top and bottom k.
+
+    Radius searches rank their own market rows.  Searches without a radius
+    share their pattern's ranking: each distinct pattern ranks its matching
+    businesses once (a limited window, partially applied before the
+    shuffle), and the k rows per pattern are attached to its searches.
+    """
+    _, _, open_ = _split_searches(typed_searches, located)
+    biz = popularity_score(business)
+    near = (radius_market(typed_searches, located, business, mode)
+            .join(biz.select("business_id", "ratings"), "business_id"))
+    near_members = cohorts.cohort_members(near, k, disjoint)
+
+    matched = _pattern_matches(open_, business, mode)
+    b = biz.select("business_id", "categories", "ratings")
+    pattern_market = (matched.join(b, matched.categories.eqNullSafe(b.categories))
+                      .select(F.col("category_pattern").alias("_key"), "business_id", "ratings"))
+    # Rank per pattern; the grouping key is a struct, so a NULL pattern is a
+    # group of its own.
+    keyed = pattern_market.select(F.struct(F.col("_key").alias("p")).alias("search_id"),
+                                  "business_id", "ratings")
+    per_pattern = (cohorts.cohort_members(keyed, k, disjoint)
+                   .withColumn("category_pattern", F.col("search_id.p")).drop("search_id"))
+    anywhere = _to_searches(open_, per_pattern).select(
+        "search_id", "cohort", "business_id", "position", "ratings")
+    return near_members.unionByName(anywhere)

@@ -80,7 +80,14 @@ class Inputs:
 
     @cached_property
     def members(self) -> DataFrame:
-        return self.reusable(cohorts.cohort_members(self.market, self.k))
+        """Top and bottom k per search, ranked per pattern for searches without a radius."""
+        return self.reusable(market.market_cohorts(self.typed_searches, self.located,
+                                                   self.business, self.k))
+
+    @cached_property
+    def stats(self) -> DataFrame:
+        """Size, open/closed counts and percentages of every non-empty market."""
+        return market.market_stats(self.typed_searches, self.located, self.business)
 
     @cached_property
     def top(self) -> DataFrame:
@@ -88,4 +95,4 @@ class Inputs:
 
     @cached_property
     def searches_with_market(self) -> DataFrame:
-        return self.market.select("search_id").distinct()
+        return self.members.select("search_id").distinct()

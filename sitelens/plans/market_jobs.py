@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions.literals import decode_quote_swapped_json
-from sitelens.operators import aggregates, cohorts, market, profiles, searches
+from sitelens.operators import cohorts, market, profiles, searches
 from sitelens.operators.business_stats import city_vocabulary
 from sitelens.plans.inputs import Inputs
 from sitelens.sources import loaders
@@ -40,44 +40,57 @@ def search_market_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return aggregates.market_size(inp.typed_searches, inp.market)
-
-
-def _market_with(inp: Inputs, *cols: str) -> DataFrame:
-    return inp.market.join(inp.business.select("business_id", *cols), "business_id")
+    n = F.coalesce(F.col("market_size"), F.lit(0)).cast("long")
+    return (inp.typed_searches.select("search_id")
+            .join(inp.stats.select("search_id", "market_size"), "search_id", "left")
+            .select("search_id", n.alias("n"), (n == 0).alias("is_empty")))
 
 
 def star_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.star_histogram(_market_with(Inputs(spark, data_dir), "stars"))
+    inp = Inputs(spark, data_dir)
+    return market.market_star_bins(inp.typed_searches, inp.located, inp.business)
 
 
 def open_closed_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.open_closed_split(_market_with(Inputs(spark, data_dir), "is_open"))
+    return Inputs(spark, data_dir).stats.select(
+        "search_id", F.col("open_count").alias("open"), F.col("closed_count").alias("closed"))
+
+
+def _cohort(inp: Inputs, name: str) -> DataFrame:
+    return inp.members.where(F.col("cohort") == name).select(
+        "search_id", "business_id", F.col("position").alias("rank"), "ratings")
 
 
 def top_businesses_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.top_businesses(Inputs(spark, data_dir).market)
+    return _cohort(Inputs(spark, data_dir), cohorts.TOP)
 
 
 def bottom_businesses_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.bottom_businesses(Inputs(spark, data_dir).market)
+    return _cohort(Inputs(spark, data_dir), cohorts.BOTTOM)
 
 
 def bottom_businesses_disjoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.bottom_businesses(Inputs(spark, data_dir).market, disjoint=True)
+    inp = Inputs(spark, data_dir)
+    members = market.market_cohorts(inp.typed_searches, inp.located, inp.business, inp.k,
+                                    disjoint=True)
+    return members.where(F.col("cohort") == cohorts.BOTTOM).select(
+        "search_id", "business_id", F.col("position").alias("rank"), "ratings")
 
 
 def other_businesses_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.other_businesses(Inputs(spark, data_dir).market).select("search_id", "business_id")
+    inp = Inputs(spark, data_dir)
+    return cohorts.others(inp.market, inp.members).select("search_id", "business_id")
 
 
 def cohort_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohorts.cohort_profile(Inputs(spark, data_dir).market)
+    inp = Inputs(spark, data_dir)
+    return cohorts.profile_of(inp.market, inp.members)
 
 
 def business_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return profiles.business_listing(cohorts.cohort_profile(inp.market), inp.market, inp.business)
+    return profiles.business_listing(cohorts.profile_of(inp.market, inp.members), inp.market,
+                                     inp.business)
 
 
 def parse_opening_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:

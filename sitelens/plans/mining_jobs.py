@@ -177,8 +177,7 @@ def search_success_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from sitelens.operators import aggregates
     m = Mining(spark, data_dir)
     inp = m.inp
-    stats = aggregates.market_means(
-        inp.market.join(inp.business.select("business_id", "is_open", "stars"), "business_id"))
+    stats = inp.stats
     share = search_positive_share(m.opinions).select("search_id", "positive_pct")
     out = (inp.typed_searches.select("search_id")
            .join(stats.select("search_id", "open_pct", "stars_pct"), "search_id", "left")

@@ -26,16 +26,16 @@ def batch_positive_share(saved_opinions: DataFrame, batch_id: int | None = None)
     return share.join(chosen, "batch_id").select("batch_id", "positive_pct")
 
 
-def report_summary(typed_searches: DataFrame, located: DataFrame, business: DataFrame,
-                   market_df: DataFrame, positive: DataFrame) -> DataFrame:
+def report_summary(typed_searches: DataFrame, located: DataFrame, stats: DataFrame,
+                   positive: DataFrame) -> DataFrame:
     """One summary row per usable search.
 
-    status is ``unresolved`` when a radius applies but the place was not
-    found, ``empty`` when the market has no rows, else ``ok``.  Percentages
-    skip NULLs; the score is NULL when any part is.
+    ``stats`` holds the non-empty markets' sizes and percentages (see
+    ``market.market_stats``).  status is ``unresolved`` when a radius
+    applies but the place was not found, ``empty`` when the market has no
+    rows, else ``ok``.  Percentages skip NULLs; the score is NULL when any
+    part is.
     """
-    stats = aggregates.market_means(
-        market_df.join(business.select("business_id", "is_open", "stars"), "business_id"))
     s = typed_searches.select("search_id", "place", "radius_km") \
         .join(located.select("search_id", "resolved"), "search_id", "left")
     radius_applies = F.col("place").isNotNull() & F.col("radius_km").isNotNull()
@@ -53,14 +53,14 @@ def report_summary(typed_searches: DataFrame, located: DataFrame, business: Data
         .withColumn("band", aggregates.score_band(F.col("success_score")))
 
 
-def summary_rows(inp: Inputs, market_df: DataFrame, positive: DataFrame) -> DataFrame:
-    return report_summary(inp.typed_searches, inp.located, inp.business, market_df, positive)
+def summary_rows(inp: Inputs, positive: DataFrame) -> DataFrame:
+    return report_summary(inp.typed_searches, inp.located, inp.stats, positive)
 
 
 def success_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     positive = batch_positive_share(inp.table("saved_opinions"))
-    return summary_rows(inp, inp.market, positive).select(
+    return summary_rows(inp, positive).select(
         "search_id", "open_pct", "stars_pct", "positive_pct",
         F.col("success_score").alias("score"), "band")
 
@@ -105,7 +105,10 @@ def market_report(spark: SparkSession, data_dir: str, out_dir: str, k: int = 10,
     opinions.review_insights(saved).write.mode("overwrite") \
         .partitionBy("batch_id", "cohort").parquet(os.path.join(out_dir, "keywords"))
     positive = batch_positive_share(saved, batch_id)
-    summary_rows(inp, mkt, positive).write.mode("overwrite").parquet(os.path.join(out_dir, "summary"))
+    stats = aggregates.market_means(
+        mkt.join(inp.business.select("business_id", "is_open", "stars"), "business_id"))
+    report_summary(inp.typed_searches, inp.located, stats, positive) \
+        .write.mode("overwrite").parquet(os.path.join(out_dir, "summary"))
     return spark.read.parquet(os.path.join(out_dir, "summary"))
 
 

@@ -37,8 +37,8 @@ def start_search_reports(posts: DataFrame, business: DataFrame, gazetteer: DataF
     def write_batch(batch: DataFrame, micro_batch_id: int) -> None:
         typed, bad = searches.type_searches(batch)
         located = searches.geocode(typed, gazetteer).checkpoint(eager=True)
-        mkt = market.search_market(typed, located, biz).checkpoint(eager=True)
-        report_summary(typed, located, biz, mkt, positive).write.mode("overwrite") \
+        stats = market.market_stats(typed, located, biz)
+        report_summary(typed, located, stats, positive).write.mode("overwrite") \
             .parquet(os.path.join(table, f"batch={micro_batch_id}"))
         bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch={micro_batch_id}"))
 
