@@ -69,7 +69,7 @@ class Mining:
 
     @cached_property
     def opinions(self) -> DataFrame:
-        return tm.opinions(self.signed, self.documents)
+        return tm.opinions(self.signed, self.documents, self.sentiments)
 
 
 def _corpus_documents(spark: SparkSession, data_dir: str) -> DataFrame:
