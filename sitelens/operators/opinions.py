@@ -41,6 +41,15 @@ def strong_opinions(opinions: DataFrame, hi: float = STRONG_HIGH, lo: float = ST
     return opinions.where(keep).withColumn("sentiment", r)
 
 
+def non_neutral_opinions(opinions: DataFrame) -> DataFrame:
+    """Drop mentions whose rounded sentiment is exactly zero.
+
+    After ``strong_opinions`` with the default thresholds this removes
+    nothing; it matters with thresholds that admit zero.
+    """
+    return opinions.where(round_half_even(F.col("sentiment"), 1) != 0)
+
+
 def feature_counts(strong: DataFrame, min_count: int = 2) -> DataFrame:
     return (strong.where(F.col("feature").isNotNull())
             .groupBy(*FILE_KEY, "feature").agg(F.count("*").alias("occurrences"))
