@@ -175,3 +175,9 @@ def test_duplicate_posts_across_buckets(spark):
     for bucket in (3600, 11, 25):
         got = {r.search_id: r.original_id for r in searches.duplicate_posts(s, 10, bucket).collect()}
         assert got == expected
+
+
+def test_non_neutral_opinions(spark):
+    rows = [(1, "top", 0, "a", "s", 0.04), (1, "top", 1, "a", "s", 0.05), (1, "top", 2, "a", "s", -0.06)]
+    kept = [r.row_idx for r in opinions.non_neutral_opinions(_saved(spark, rows)).collect()]
+    assert sorted(kept) == [2]
