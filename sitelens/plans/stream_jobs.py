@@ -17,8 +17,13 @@ REPORT_SCHEMA = ("search_id bigint, status string, market_size bigint, open_coun
                  "success_score double, band string")
 
 
+# Version of the streams' state and table layout; a change that makes old
+# checkpoints unreadable gets a new version, so restarts never mix layouts.
+STREAM_LAYOUT = "v1"
+
+
 def _dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
-    base = output_dir(spark, "streams", name, data_key(data_dir))
+    base = output_dir(spark, "streams", STREAM_LAYOUT, name, data_key(data_dir))
     return (os.path.join(base, "table"), os.path.join(base, "quarantine"),
             os.path.join(base, "checkpoint"))
 
