@@ -172,22 +172,13 @@ def search_market(typed_searches: DataFrame, located: DataFrame, business: DataF
     when the search has a pattern; ``mode`` selects how it matches (see
     ``category_matches``).
     """
-    biz = popularity_score(business).select(
-        "business_id", "latitude", "longitude", "categories", "ratings")
-    s = typed_searches.select("search_id", "category_pattern", "place", "radius_km")
-    radial = s.where(F.col("place").isNotNull() & F.col("radius_km").isNotNull())
-    centres = (radial.join(located.where("resolved"), "search_id")
-               .select("search_id", "lat", "lon", "radius_km"))
-    near = radius_join(centres, biz)
-    near = (near.join(radial.select("search_id", "category_pattern"), "search_id")
-            .join(biz.select("business_id", "categories", "ratings"), "business_id")
-            .where(F.col("category_pattern").isNull()
-                   | F.coalesce(category_matches(mode), F.lit(False)))
+    ratings = popularity_score(business).select("business_id", "ratings")
+    near = (radius_market(typed_searches, located, business, mode)
+            .join(ratings, "business_id")
             .select("search_id", "business_id", "distance_km", "ratings"))
-
-    open_ = s.where(F.col("place").isNull() | F.col("radius_km").isNull())
-    anywhere = (category_market(open_, biz, mode)
-                .join(biz.select("business_id", "ratings"), "business_id")
+    _, _, open_ = _split_searches(typed_searches, located)
+    anywhere = (category_market(open_, business, mode)
+                .join(ratings, "business_id")
                 .select("search_id", "business_id",
                         F.lit(None).cast("double").alias("distance_km"), "ratings"))
     return near.unionByName(anywhere)
