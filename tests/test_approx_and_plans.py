@@ -41,3 +41,36 @@ def test_scan_prunes_columns(spark, sf001):
     df = market_jobs.popularity_score_job(spark, sf001)
     plan = _plan(df)
     assert "ReadSchema: struct<business_id:string,stars:double,review_count:bigint>" in plan
+
+
+def test_hot_grid_cell_is_split(spark):
+    """A third of all businesses in one cell: adaptive execution splits that join partition."""
+    from sitelens.operators import market
+    confs = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k, None) for k in confs}
+    try:
+        for k, v in confs.items():
+            spark.conf.set(k, v)
+        hot = F.col("id") % 3 == 0
+        biz = spark.range(3000).select(
+            F.concat(F.lit("b"), F.col("id").cast("string")).alias("business_id"),
+            F.when(hot, F.lit(40.0) + F.rand(1) * 0.001).otherwise(F.lit(-60.0) + F.rand(2) * 120).alias("latitude"),
+            F.when(hot, F.lit(-75.0) + F.rand(3) * 0.001).otherwise(F.lit(-170.0) + F.rand(4) * 340).alias("longitude"))
+        centres = spark.range(200).select(
+            F.col("id").alias("search_id"),
+            F.when(F.col("id") % 2 == 0, F.lit(40.0005)).otherwise(F.lit(-50.0) + F.col("id") * 0.5).alias("lat"),
+            F.when(F.col("id") % 2 == 0, F.lit(-74.9995)).otherwise(F.lit(-100.0) + F.col("id")).alias("lon"),
+            F.lit(5.0).alias("radius_km"))
+        df = market.radius_join(centres, biz)
+        assert len(df.collect()) == 100 * 1000
+        assert "SortMergeJoin(skew=true)" in _plan(df)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
