@@ -111,6 +111,20 @@ def category_matches(mode: str = "regex") -> F.Column:
     raise ValueError(f"mode must be one of {CATEGORY_MODES}")
 
 
+def pattern_is_usable(mode: str = "regex") -> F.Column:
+    """False for a category pattern that is not a valid regular expression.
+
+    Compiling the pattern with ``try_reflect`` yields NULL instead of an
+    error, so one malformed typed category (say ``(``) gives its own search
+    an empty market instead of failing every search of the batch.  Other
+    modes take any text.
+    """
+    if mode != "regex":
+        return F.lit(True)
+    compiled = F.expr("try_reflect('java.util.regex.Pattern', 'compile', concat('(?iu)', category_pattern))")
+    return F.col("category_pattern").isNull() | compiled.isNotNull()
+
+
 def _match_patterns(patterns: DataFrame, texts: DataFrame, mode: str = "regex") -> DataFrame:
     """(category_pattern, categories) where the pattern selects the text.
 
@@ -122,6 +136,7 @@ def _match_patterns(patterns: DataFrame, texts: DataFrame, mode: str = "regex")
     its row count is within ``MAX_BROADCAST_PATTERNS``.
     """
     cond = F.col("category_pattern").isNull() | F.coalesce(category_matches(mode), F.lit(False))
+    patterns = patterns.where(pattern_is_usable(mode))
     n_patterns = patterns.count()
     if n_patterns <= MAX_BROADCAST_PATTERNS:
         return texts.join(F.broadcast(patterns), cond)
@@ -209,10 +224,13 @@ def radius_market(typed_searches: DataFrame, located: DataFrame, business: DataF
     radial, centres, _ = _split_searches(typed_searches, located)
     biz = business.select("business_id", "latitude", "longitude", "categories")
     near = radius_join(centres, biz)
-    return (near.join(radial.select("search_id", "category_pattern"), "search_id")
+    patterns = radial.select("search_id", "category_pattern",
+                             pattern_is_usable(mode).alias("pattern_ok"))
+    # The regex runs only for usable patterns (CASE evaluates its branch lazily).
+    matches = F.when(F.col("pattern_ok"), F.coalesce(category_matches(mode), F.lit(False)))
+    return (near.join(patterns, "search_id")
             .join(biz.select("business_id", "categories"), "business_id")
-            .where(F.col("category_pattern").isNull()
-                   | F.coalesce(category_matches(mode), F.lit(False)))
+            .where(F.col("category_pattern").isNull() | F.coalesce(matches, F.lit(False)))
             .select("search_id", "business_id", "distance_km"))
 
 

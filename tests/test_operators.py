@@ -181,3 +181,15 @@ def test_non_neutral_opinions(spark):
     rows = [(1, "top", 0, "a", "s", 0.04), (1, "top", 1, "a", "s", 0.05), (1, "top", 2, "a", "s", -0.06)]
     kept = [r.row_idx for r in opinions.non_neutral_opinions(_saved(spark, rows)).collect()]
     assert sorted(kept) == [2]
+
+
+def test_invalid_pattern_gives_empty_market_only_for_its_search(spark):
+    biz = spark.createDataFrame([("a", "Pets", 0.0, 0.0, 4.0, 10)],
+                                "business_id string, categories string, latitude double, longitude double, "
+                                "stars double, review_count long")
+    s = spark.createDataFrame([(1, "pet", None, None), (2, "(", None, None), (3, "[a-", "X", 5.0)],
+                              "search_id long, category_pattern string, place string, radius_km double")
+    located = spark.createDataFrame([(1, None, None, False), (2, None, None, False), (3, 0.0, 0.0, True)],
+                                    "search_id long, lat double, lon double, resolved boolean")
+    got = sorted((r.search_id, r.business_id) for r in market.search_market(s, located, biz).collect())
+    assert got == [(1, "a")]
