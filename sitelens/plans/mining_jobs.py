@@ -60,7 +60,7 @@ class Mining:
 
     @cached_property
     def mentions(self) -> DataFrame:
-        return tm.feature_mentions(self.inp.members, self.features, self.documents, self.annotated)
+        return tm.feature_mentions(self.inp.members, self.features, self.annotated)
 
     @cached_property
     def signed(self) -> DataFrame:
