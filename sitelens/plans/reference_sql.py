@@ -522,7 +522,15 @@ SELECT search_id, cohort, key, value, n,
        CAST(row_number() OVER (PARTITION BY search_id, cohort ORDER BY n DESC, key) AS INTEGER) AS position
 FROM best"""
 
-DECODE_ATTRIBUTES_QUOTE_SWAP_SQL = None  # JSON member text rules differ between engines
+DECODE_ATTRIBUTES_QUOTE_SWAP_SQL = r"""
+WITH s AS (SELECT business_id, replace(attributes, '''', '"') AS j FROM business WHERE attributes IS NOT NULL),
+v AS (SELECT business_id, j, CASE WHEN json_valid(j) THEN json_type(j) = 'OBJECT' ELSE false END AS parsed FROM s)
+SELECT business_id, parsed,
+  CASE WHEN parsed THEN map_from_entries(list_transform(json_keys(j), lambda k:
+       {'key': k, 'value': CASE WHEN json_type(j, '$."' || k || '"') = 'VARCHAR'
+                                THEN json_extract_string(j, '$."' || k || '"')
+                                ELSE CAST(json_extract(j, '$."' || k || '"') AS VARCHAR) END})) END AS attributes
+FROM v"""
 
 # ---------------------------------------------------------------------------
 # feedback corpus and candidate nouns

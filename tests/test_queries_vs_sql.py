@@ -63,6 +63,8 @@ CASES = [
     ("bottom_businesses_disjoint", market_jobs.bottom_businesses_disjoint_job, sql.BOTTOM_BUSINESSES_DISJOINT_SQL),
     ("other_businesses", market_jobs.other_businesses_job, sql.OTHER_BUSINESSES_SQL),
     ("decode_business_maps", market_jobs.decode_business_maps_job, sql.DECODE_BUSINESS_MAPS_SQL),
+    ("decode_attributes_quote_swap", market_jobs.decode_attributes_quote_swap_job,
+     sql.DECODE_ATTRIBUTES_QUOTE_SWAP_SQL),
     ("parse_opening_hours", market_jobs.parse_opening_hours_job, sql.PARSE_OPENING_HOURS_SQL),
     ("typical_hours", market_jobs.typical_hours_job, sql.TYPICAL_HOURS_SQL),
     ("attribute_pair_counts", market_jobs.attribute_pair_counts_job, sql.ATTRIBUTE_PAIR_COUNTS_SQL),
