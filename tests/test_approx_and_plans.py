@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from sitelens.plans import market_jobs, mining_jobs
 
 
-def test_approx_noun_frequencies_bounds(spark, sf001):
-    exact = mining_jobs.noun_frequencies_job(spark, sf001)
-    approx = mining_jobs.approx_noun_frequencies_job(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_noun_frequencies_bounds(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    exact = mining_jobs.noun_frequencies_job(spark, data_dir)
+    approx = mining_jobs.approx_noun_frequencies_job(spark, data_dir)
     g = ["search_id", "cohort"]
     totals = exact.groupBy(*g).agg(F.sum("freq").alias("T"))
     joined = (exact.join(totals, g)
