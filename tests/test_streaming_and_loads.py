@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from sitelens import schemas
 from sitelens.plans import load_jobs
@@ -30,7 +31,9 @@ def _expected_reviews(spark, data_dir):
     return sorted(r.review_id for r in good.select("review_id").collect())
 
 
-def test_review_ingest_survives_restarts(spark, sf001, tmp_path):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_review_ingest_survives_restarts(spark, data_root, folder, tmp_path):
+    sf001 = os.path.join(data_root, folder)
     incoming = tmp_path / "incoming"
     incoming.mkdir()
     staged = tmp_path / "staged"
