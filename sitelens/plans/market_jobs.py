@@ -126,10 +126,6 @@ def decode_business_maps_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("business_id", "field", F.explode("m").alias("key", "value"))
 
 
-def unreadable_map_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loaders.unreadable_map_counts(Inputs(spark, data_dir).table("business"))
-
-
 def decode_attributes_quote_swap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     b = Inputs(spark, data_dir).table("business").where(F.col("attributes").isNotNull())
     parsed, as_map = decode_quote_swapped_json(F.col("attributes"))

@@ -90,3 +90,14 @@ def test_common_attributes_least(spark):
     least = {r.key: (r.value, r.position) for r in profiles.common_attributes(pairs, "least").collect()}
     assert most == {"WiFi": ("free", 1), "Noise": ("quiet", 2)}
     assert least == {"WiFi": ("no", 1), "Noise": ("quiet", 2)}
+
+
+def test_tips_csv_and_feedback_of(spark, sf001, tmp_path):
+    pdf = pd.read_parquet(os.path.join(sf001, "tips.parquet"))
+    path = str(tmp_path / "tips.csv")
+    pdf.to_csv(path, index=False)
+    tips = formats.read_tips_csv(spark, path)
+    assert tips.count() == len(pdf)
+    ids = spark.createDataFrame([(b,) for b in pdf.business_id.unique()[:5]], "business_id string")
+    picked = formats.feedback_of(tips, ids)
+    assert picked.count() == int(pdf.business_id.isin(pdf.business_id.unique()[:5]).sum())
