@@ -193,3 +193,35 @@ def test_invalid_pattern_gives_empty_market_only_for_its_search(spark):
                                     "search_id long, lat double, lon double, resolved boolean")
     got = sorted((r.search_id, r.business_id) for r in market.search_market(s, located, biz).collect())
     assert got == [(1, "a")]
+
+
+def test_per_pattern_summaries_equal_pair_based(spark):
+    import random
+    from pyspark.sql import functions as F
+    from sitelens.operators import aggregates
+    rnd = random.Random(3)
+    cats = [None, "Pizza, Food", "Pets", "Carpet Cleaning", "Food", "Bars, Pizza"]
+    biz = spark.createDataFrame(
+        [(f"b{i:03d}", rnd.choice(cats), 40 + rnd.random() * 0.2, -75 + rnd.random() * 0.2,
+          rnd.choice([None, 1.0, 3.5, 4.0, 5.0]), rnd.choice([None, 3, 10, 10, 200]), rnd.choice([None, 0, 1]))
+         for i in range(120)],
+        "business_id string, categories string, latitude double, longitude double, stars double, "
+        "review_count long, is_open int")
+    searches_df = spark.createDataFrame(
+        [(i, rnd.choice([None, "pizza", "pet", "food|bars", "zzz"]), rnd.choice([None, "P"]),
+          rnd.choice([None, 3.0, 10.0])) for i in range(40)],
+        "search_id long, category_pattern string, place string, radius_km double")
+    located = searches_df.select("search_id", F.lit(40.1).alias("lat"), F.lit(-74.9).alias("lon"),
+                                 F.col("place").isNotNull().alias("resolved"))
+    pairs = market.search_market(searches_df, located, biz)
+    want_members = sorted(tuple(r) for r in cohorts.cohort_members(pairs, 10).collect())
+    got_members = sorted(tuple(r) for r in market.market_cohorts(searches_df, located, biz, 10).collect())
+    assert got_members == want_members
+    want_stats = sorted(tuple(r) for r in aggregates.market_means(
+        pairs.join(biz.select("business_id", "is_open", "stars"), "business_id")).collect())
+    got_stats = sorted(tuple(r) for r in market.market_stats(searches_df, located, biz).collect())
+    assert len(got_stats) == len(want_stats)
+    for g, w in zip(got_stats, want_stats):
+        assert g[:4] == w[:4]
+        for a, b in zip(g[4:], w[4:]):
+            assert (a is None and b is None) or abs(a - b) < 1e-9
