@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +10,7 @@ from pyspark.sql import functions as F
 from sitelens.functions.literals import decode_dict_literal
 from sitelens.operators import cohorts, market, searches
 from sitelens.sources.tables import read_table
-from sitelens.sources.workspace import shared_dir
+from sitelens.sources.workspace import temporary_table
 
 
 class Inputs:
@@ -59,16 +57,8 @@ class Inputs:
         return searches.type_searches(self.table("searches"))[1]
 
     def reusable(self, df: DataFrame) -> DataFrame:
-        """Materialise a result that later steps read several times.
-
-        The rows are written as a Parquet table in a fresh folder below the
-        shared ``spark.checkpoint.dir`` and read back, so the result
-        survives executor loss, its lineage is cut and later reads are
-        columnar.
-        """
-        path = os.path.join(shared_dir(self.spark), "sitelens", "reuse", uuid.uuid4().hex)
-        df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        """Materialise a result that later steps read several times."""
+        return temporary_table(df)
 
     @cached_property
     def located(self) -> DataFrame:

@@ -7,10 +7,14 @@ folders.  The setting is read from the session, never invented here.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
+import re
+import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -34,4 +38,28 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
 def data_key(data_dir: str) -> str:
     """Short stable name for an input folder, so tables fed from different
     folders never merge into each other."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    is_uri = re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", data_dir)
+    name = data_dir.rstrip("/") if is_uri else os.path.abspath(data_dir)
+    return hashlib.sha1(name.encode()).hexdigest()[:12]
+
+
+def temporary_table(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as Parquet below the shared folder and read it back.
+
+    The result survives executor loss, its lineage is cut and later reads are
+    columnar.  The folder is new, and goes when this process ends.
+    """
+    spark = df.sparkSession
+    path = output_dir(spark, "reuse", uuid.uuid4().hex)
+    df.write.parquet(path)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    atexit.register(_drop, store, jvm_path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _drop(store, jvm_path) -> None:
+    try:
+        store.delete(jvm_path, True)
+    except (Py4JError, OSError):
+        pass  # the JVM is gone already; the folder stays for the owner of the shared storage
