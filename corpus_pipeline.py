@@ -1,11 +1,33 @@
-"""From raw documents to packed training sequences, stage by stage."""
+"""From raw documents to packed training sequences, stage by stage.
+
+Every stage takes ``(spark, docs, data_dir)``.  All but the last return the
+columns of ``docs``; NULL and empty texts pass through each stage as defined by
+its operator.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sitelens.llm import jobs, mixing, packing, secrets, shingle_join, toxicity
+from sitelens.llm.common import read_corpus, stored
+
+#: Documents with at least this toxicity go.
+MAX_TOXICITY = 0.3
+
 
-from sitelens.llm import packing, secrets
-from sitelens.llm.common import stored
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that are not toxic."""
+    scored = toxicity.score_toxicity(docs, jobs.toxicity_model(spark, data_dir))
+    return scored.where(F.col("toxicity") < MAX_TOXICITY).select(docs.columns)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document, that with the smallest id, of each group of similar texts."""
+    groups = shingle_join.link_similar_texts(docs)
+    copies = groups.where("component_id <> doc_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -13,20 +35,30 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return secrets.mask_secrets(docs)
 
 
+def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them."""
+    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
+    return docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))) \
+        .select(docs.columns)
+
+
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts as token ids in sequences of 2048."""
-    return packing.pack_examples(docs, packing.vocabulary_path(), end_id=1)
+    return packing.pack_examples(docs, packing.vocabulary_path(), jobs.END_ID)
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
     ("secret scans", mask_secrets),
+    ("mixing sources", mix),
     ("packing", pack),
 ]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder; each reads what the one before it wrote."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = read_corpus(spark, data_dir)
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, data_dir))
     return STAGES[-1][1](spark, docs, data_dir)

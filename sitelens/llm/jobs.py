@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import mixing, packing, quality_rules, secrets, sharding
+from sitelens.llm import mixing, packing, quality_rules, secrets, sharding, shingle_join, toxicity, vector_links
 from sitelens.llm.common import read_corpus
 
 #: Shards of the sharding job, and the token that ends a document.
@@ -50,3 +50,31 @@ def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document in sequences of 2048 tokens."""
     return packing.pack_examples(read_corpus(spark, data_dir), packing.vocabulary_path(), END_ID).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+#: Documents that never train the toxicity model: a quarter of all, by their id.
+HELD_OUT = "crc32(cast(doc_id as string)) % 4 = 2"
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model fitted on labelled documents outside the held-out quarter."""
+    docs, labels = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels")
+    return toxicity.fit_on_labels(docs, labels.where(f"not ({HELD_OUT})"))
+
+
+def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    score = F.col("toxicity")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
+
+
+def vector_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding."""
+    return vector_links.link_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def shingle_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of similar texts that every document belongs to."""
+    return shingle_join.link_similar_texts(read_corpus(spark, data_dir))
