@@ -39,6 +39,8 @@ BAND, PER_PART = 2.5, 2.2
 #: Sets that share a signature from which on it is crowded.
 CROWD = 8
 LEADERS = 4
+#: Cells of the histogram that rules out most candidates before their sets are compared.
+CELLS = 256
 #: Bytes of text hashed at once.
 _CHUNK = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -113,6 +115,11 @@ def set_class(s: np.ndarray) -> int:
     return int(_mix(mixed).view(np.int64)[0])
 
 
+def histogram(s: np.ndarray) -> np.ndarray:
+    """Elements per cell, 255 at most.  Two histograms differ by no more than the sets do."""
+    return np.minimum(np.bincount((s >> np.uint64(8)).astype(np.int64) % CELLS, minlength=CELLS), 255).astype(np.uint8)
+
+
 def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(signature, index of the set, mark) of every part of every set.
 
@@ -148,9 +155,10 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 _PACKED = pa.schema([("bucket", pa.int32()), ("signatures", pa.binary()), ("classes", pa.binary()),
-                     ("marks", pa.binary())])
-_FOUND = pa.schema([("kind", pa.int32()), ("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64())])
-_FOUND_SQL = "kind int, a long, b long, n long"
+                     ("marks", pa.binary()), ("histograms", pa.binary())])
+_FOUND = pa.schema([("kind", pa.int32()), ("a", pa.int64()), ("b", pa.int64()), ("n", pa.int64()),
+                    ("histogram", pa.binary())])
+_FOUND_SQL = "kind int, a long, b long, n long, histogram binary"
 #: Kinds of rows: a document and its class, a candidate pair, a set in a crowded signature.
 DOCUMENT, PAIR, CROWDED = 0, 1, 2
 
@@ -166,7 +174,7 @@ def _sign(buckets: int):
             _, distinct = np.unique(classes, return_index=True)
             distinct = [k for k in distinct if sizes[k]]
             rows = [(-1 - int(ids[0]) % buckets, ids.astype("<i8").tobytes(), classes.astype("<i8").tobytes(),
-                     sizes.astype("<i8").tobytes())]
+                     sizes.astype("<i8").tobytes(), b"".join(histogram(s).tobytes() for s in sets))]
             if distinct:
                 sig, who, mark = signatures([sets[k] for k in distinct])
                 bucket = (sig >> np.uint64(32)) % np.uint64(buckets)
@@ -174,14 +182,15 @@ def _sign(buckets: int):
                 sig, mark = sig[order].astype("<u4"), mark[order].astype(np.uint8)
                 own = classes[distinct][who[order]]
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                rows += [(b, sig[i:j].tobytes(), own[i:j].tobytes(), mark[i:j].tobytes())
+                rows += [(b, sig[i:j].tobytes(), own[i:j].tobytes(), mark[i:j].tobytes(), None)
                          for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _PACKED.types)], schema=_PACKED)
     return run
 
 
-def _rows(kind: int, a, b, n) -> pa.RecordBatch:
-    columns = (np.full(len(a), kind), a, b, n)
+def _rows(kind: int, a, b, n, histograms: bytes | None = None) -> pa.RecordBatch:
+    cells = [histograms[k:k + CELLS] for k in range(0, len(histograms), CELLS)] if histograms else [None] * len(a)
+    columns = (np.full(len(a), kind), a, b, n, cells)
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _FOUND.types)], schema=_FOUND)
 
 
@@ -189,9 +198,9 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidates among the signatures of one partition."""
     buckets, sigs, classes, marks = [], [], [], []
     for batch in batches:
-        for b, s, c, m in zip(*(x.to_pylist() for x in batch.columns)):
+        for b, s, c, m, h in zip(*(x.to_pylist() for x in batch.columns)):
             if b < 0:
-                yield _rows(DOCUMENT, *(np.frombuffer(x, "<i8") for x in (s, c, m)))
+                yield _rows(DOCUMENT, *(np.frombuffer(x, "<i8") for x in (s, c, m)), h)
             else:
                 sigs.append((np.frombuffer(s, "<u4").astype(np.uint64)) | np.uint64(b << 32))
                 classes.append(np.frombuffer(c, "<i8"))
@@ -230,25 +239,47 @@ def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     powers = _Powers()
     for batch in batches:
         sets = [s.tobytes() for s in shingle_sets(batch.column(1).to_pylist(), powers)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["class", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary()), batch.column(2)],
+                                            ["class", "shingles", "size"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
-        for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+        for x, y in zip(*(c.to_pylist() for c in batch.columns[2:])):
             both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
             keep.append(100 * both >= PERCENT * ((len(x) + len(y)) // 8 - both))
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose histograms do not differ by more than similar sets can."""
+    for batch in batches:
+        n = batch.column(2).to_numpy(zero_copy_only=False)
+        x, y = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, CELLS).astype(np.int16)
+                for c in (batch.column(3), batch.column(4)))
+        keep = (100 + PERCENT) * np.abs(x - y).sum(axis=1) <= (100 - PERCENT) * n
+        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+
+def _joined(pairs: DataFrame, classes: DataFrame, column: str) -> DataFrame:
+    """Pairs (a, b) with the sizes (m, n) and a column (x, y) of both classes, if their sizes are near enough."""
+    left = classes.select(F.col("class").alias("a"), F.col("size").alias("m"), F.col(column).alias("x"))
+    right = classes.select(F.col("class").alias("b"), F.col("size").alias("n"), F.col(column).alias("y"))
+    return pairs.join(left, "a").join(right, "b").where(F.least("m", "n") * 100 >= F.greatest("m", "n") * PERCENT)
+
+
+def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes that are similar."""
-    left = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
-    fit = F.least(F.length("x"), F.length("y")) * 100 >= F.greatest(F.length("x"), F.length("y")) * PERCENT
-    both = pairs.join(left, "a").join(right, "b").where(fit).select("a", "b", "x", "y")
-    return stored(both.mapInArrow(_similar, "a long, b long"))
+    near = stored(_joined(pairs, classes, "histogram").select("a", "b", F.col("m") + F.col("n"), "x", "y")
+                  .mapInArrow(_near, "a long, b long"))
+    if near.isEmpty():
+        return near
+    wanted = near.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    chosen = classes.join(wanted, "class").select("doc_id", "class", "size")
+    sets = texts.join(chosen, "doc_id").select("class", "text", "size") \
+        .mapInArrow(_sets_of, "class long, shingles binary, size long")
+    return stored(_joined(near, stored(sets), "shingles").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long"))
 
 
 def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -256,7 +287,7 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     buckets = max(1024, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    packed = texts.mapInArrow(_sign(buckets), "bucket int, signatures binary, classes binary, marks binary")
+    packed = texts.mapInArrow(_sign(buckets), "bucket int, signatures binary, classes binary, marks binary, histograms binary")
     found = stored(packed.repartition("bucket").mapInArrow(_meet, _FOUND_SQL))
     documents = found.where(F.col("kind") == DOCUMENT).select(
         F.col("a").alias("doc_id"), F.when(F.col("n") > 0, F.col("b")).alias("class"), F.col("n").alias("n_shingles"))
@@ -275,11 +306,9 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     order = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     pairs = stored(pairs.unionAll(led.select(*order("class", "leader"))).distinct())
 
-    wanted = pairs.select(F.col("a").alias("class")).unionAll(pairs.select(F.col("b").alias("class"))) \
-        .unionAll(meeting.select("class")).distinct()
-    chosen = documents.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id")).join(wanted, "class")
-    sets = stored(texts.join(chosen, "doc_id").select("class", "text").mapInArrow(_sets_of, "class long, shingles binary"))
-    links = _links(pairs, sets)
+    classes = stored(found.where((F.col("kind") == DOCUMENT) & (F.col("n") > 0)).groupBy(F.col("b").alias("class"))
+                     .agg(F.min("a").alias("doc_id"), F.first("n").alias("size"), F.first("histogram").alias("histogram")))
+    links = _links(pairs, classes, texts)
     groups = connected(links)
 
     # Sets that meet in a crowded signature and are still apart: all that is outside its largest group against all.
@@ -293,7 +322,7 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                                                          F.col("component").alias("other_component"))
     rest = apart.join(outside, "signature").where("component <> other_component").select(*order("class", "other")) \
         .distinct().join(pairs, ["a", "b"], "left_anti")
-    more = _links(rest, sets)
+    more = _links(rest, classes, texts)
     if not more.isEmpty():
         groups = connected(links.unionAll(more))
     named = documents.join(groups.withColumnRenamed("id", "class"), "class", "left") \
