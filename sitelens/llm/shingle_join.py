@@ -37,10 +37,12 @@ WORDS, PERCENT = 5, 75
 #: Ratio of set sizes in a band, and elements per part at its upper edge.
 BAND, PER_PART = 2.5, 2.2
 #: Sets that share a signature from which on it is crowded.
-CROWD = 8
+CROWD = 4
 LEADERS = 4
 #: Cells of the histogram that rules out most candidates before their sets are compared.
 CELLS = 256
+#: 64-bit words of the parity sketch that is looked at first.
+PARITIES = 8
 #: Bytes of text hashed at once.
 _CHUNK = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -120,6 +122,12 @@ def histogram(s: np.ndarray) -> np.ndarray:
     return np.minimum(np.bincount((s >> np.uint64(8)).astype(np.int64) % CELLS, minlength=CELLS), 255).astype(np.uint8)
 
 
+def parities(s: np.ndarray) -> bytes:
+    """Whether the number of elements is odd, for each of 64 times ``PARITIES`` cells."""
+    cells = np.bincount((s >> np.uint64(20)).astype(np.int64) % (64 * PARITIES), minlength=64 * PARITIES)
+    return np.packbits((cells & 1).astype(np.uint8)).tobytes()
+
+
 def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(signature, index of the set, mark) of every part of every set.
 
@@ -174,7 +182,7 @@ def _sign(buckets: int):
             _, distinct = np.unique(classes, return_index=True)
             distinct = [k for k in distinct if sizes[k]]
             rows = [(-1 - int(ids[0]) % buckets, ids.astype("<i8").tobytes(), classes.astype("<i8").tobytes(),
-                     sizes.astype("<i8").tobytes(), b"".join(histogram(s).tobytes() for s in sets))]
+                     sizes.astype("<i8").tobytes(), b"".join(histogram(s).tobytes() + parities(s) for s in sets))]
             if distinct:
                 sig, who, mark = signatures([sets[k] for k in distinct])
                 bucket = (sig >> np.uint64(32)) % np.uint64(buckets)
@@ -189,7 +197,8 @@ def _sign(buckets: int):
 
 
 def _rows(kind: int, a, b, n, histograms: bytes | None = None) -> pa.RecordBatch:
-    cells = [histograms[k:k + CELLS] for k in range(0, len(histograms), CELLS)] if histograms else [None] * len(a)
+    step = CELLS + 8 * PARITIES
+    cells = [histograms[k:k + step] for k in range(0, len(histograms), step)] if histograms else [None] * len(a)
     columns = (np.full(len(a), kind), a, b, n, cells)
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _FOUND.types)], schema=_FOUND)
 
@@ -271,6 +280,10 @@ def _joined(pairs: DataFrame, classes: DataFrame, column: str) -> DataFrame:
 
 def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes that are similar."""
+    odd = classes.select("class", "size", F.array(*(f"odd{k}" for k in range(PARITIES))).alias("odd"))
+    differ = sum(F.bit_count(F.get("x", F.lit(k)).bitwiseXOR(F.get("y", F.lit(k)))) for k in range(PARITIES))
+    pairs = stored(_joined(pairs, odd, "odd").where((100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("m") + F.col("n")))
+                   .select("a", "b"))
     near = stored(_joined(pairs, classes, "histogram").select("a", "b", F.col("m") + F.col("n"), "x", "y")
                   .mapInArrow(_near, "a long, b long"))
     if near.isEmpty():
@@ -286,9 +299,9 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Per document: ``n_shingles`` and ``component_id``, the smallest id that links reach."""
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    buckets = max(1024, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     packed = texts.mapInArrow(_sign(buckets), "bucket int, signatures binary, classes binary, marks binary, histograms binary")
-    found = stored(packed.repartition("bucket").mapInArrow(_meet, _FOUND_SQL))
+    found = stored(packed.repartitionById(buckets, F.pmod("bucket", F.lit(buckets))).mapInArrow(_meet, _FOUND_SQL))
     documents = found.where(F.col("kind") == DOCUMENT).select(
         F.col("a").alias("doc_id"), F.when(F.col("n") > 0, F.col("b")).alias("class"), F.col("n").alias("n_shingles"))
     pairs = found.where(F.col("kind") == PAIR).select("a", "b")
@@ -307,7 +320,10 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     pairs = stored(pairs.unionAll(led.select(*order("class", "leader"))).distinct())
 
     classes = stored(found.where((F.col("kind") == DOCUMENT) & (F.col("n") > 0)).groupBy(F.col("b").alias("class"))
-                     .agg(F.min("a").alias("doc_id"), F.first("n").alias("size"), F.first("histogram").alias("histogram")))
+                     .agg(F.min("a").alias("doc_id"), F.first("n").alias("size"), F.first("histogram").alias("sketch"))
+                     .select("class", "doc_id", "size", F.substring("sketch", 1, CELLS).alias("histogram"),
+                             *(F.conv(F.hex(F.substring("sketch", CELLS + 1 + 8 * k, 8)), 16, -10).cast("long")
+                               .alias(f"odd{k}") for k in range(PARITIES))))
     links = _links(pairs, classes, texts)
     groups = connected(links)
 
