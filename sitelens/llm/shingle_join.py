@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.llm.common import stored
@@ -39,6 +39,8 @@ BAND, PER_PART = 2.5, 2.2
 #: Sets that share a signature from which on it is crowded.
 CROWD = 4
 LEADERS = 4
+#: Documents whose texts are picked by a broadcast of their ids, 24 bytes each.
+MAX_BROADCAST_ROWS = 1_000_000
 #: Cells of the histogram that rules out most candidates before their sets are compared.
 CELLS = 256
 #: 64-bit words of the parity sketch that is looked at first.
@@ -278,18 +280,26 @@ def _joined(pairs: DataFrame, classes: DataFrame, column: str) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(F.least("m", "n") * 100 >= F.greatest("m", "n") * PERCENT)
 
 
+def _odd_cells(classes: DataFrame) -> DataFrame:
+    return classes.select("class", "size", F.array(*(f"odd{k}" for k in range(PARITIES))).alias("odd"))
+
+
+#: For sets of sizes m and n with parities x and y: whether they can be similar.
+_PARITIES_NEAR = (f"{100 + PERCENT} * ({' + '.join(f'bit_count(x[{k}] ^ y[{k}])' for k in range(PARITIES))})"
+                  f" <= {100 - PERCENT} * (m + n)")
+
+
 def _links(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of classes that are similar."""
-    odd = classes.select("class", "size", F.array(*(f"odd{k}" for k in range(PARITIES))).alias("odd"))
-    differ = sum(F.bit_count(F.get("x", F.lit(k)).bitwiseXOR(F.get("y", F.lit(k)))) for k in range(PARITIES))
-    pairs = stored(_joined(pairs, odd, "odd").where((100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("m") + F.col("n")))
-                   .select("a", "b"))
+    pairs = stored(_joined(pairs, _odd_cells(classes), "odd").where(_PARITIES_NEAR).select("a", "b"))
     near = stored(_joined(pairs, classes, "histogram").select("a", "b", F.col("m") + F.col("n"), "x", "y")
                   .mapInArrow(_near, "a long, b long"))
     if near.isEmpty():
         return near
     wanted = near.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    chosen = classes.join(wanted, "class").select("doc_id", "class", "size")
+    chosen = stored(classes.join(wanted, "class").select("doc_id", "class", "size"))
+    if chosen.count() <= MAX_BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)  # beyond that, texts are shuffled
     sets = texts.join(chosen, "doc_id").select("class", "text", "size") \
         .mapInArrow(_sets_of, "class long, shingles binary, size long")
     return stored(_joined(near, stored(sets), "shingles").select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long"))
@@ -309,9 +319,13 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     crowded = found.where(F.col("kind") == CROWDED).select(
         F.col("a").alias("signature"), F.col("b").alias("class"), F.shiftright("n", 6).alias("level"),
         F.col("n").bitwiseAND(63).alias("spare"))
-    needs = crowded.groupBy("class", "level").agg(F.count("*").alias("crowds"), F.max("spare").alias("spare")) \
-        .where("crowds > spare").select("class", "level")
-    meeting = stored(crowded.join(needs, ["class", "level"]).select("signature", "class").distinct())
+    # A set shares more than ``spare`` signatures with any partner; if all of those are crowded, one is among its
+    # rarest but for ``spare``.
+    crowds = crowded.groupBy("signature").agg(F.count("*").alias("size"))
+    of_set = Window.partitionBy("class", "level")
+    ranked = crowded.join(crowds, "signature").withColumns({
+        "place": F.row_number().over(of_set.orderBy("size", "signature")), "crowds": F.count("*").over(of_set)})
+    meeting = stored(ranked.where("place <= crowds - spare").select("signature", "class").distinct())
     leaders = meeting.groupBy("signature").agg(F.array_distinct(F.array(*(
         F.min(F.struct(F.xxhash64("class", F.lit(k)).alias("h"), "class"))["class"]
         for k in range(LEADERS)))).alias("leaders"))
@@ -333,11 +347,13 @@ def link_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     parts = placed.groupBy("signature", "component").count()
     largest = parts.groupBy("signature").agg(F.count("*").alias("parts"), F.max(F.struct("count", "component"))["component"]
                                              .alias("largest")).where("parts > 1")
-    apart = stored(placed.join(largest, "signature"))
-    outside = apart.where("component <> largest").select("signature", F.col("class").alias("other"),
-                                                         F.col("component").alias("other_component"))
-    rest = apart.join(outside, "signature").where("component <> other_component").select(*order("class", "other")) \
-        .distinct().join(pairs, ["a", "b"], "left_anti")
+    apart = stored(placed.join(largest, "signature").join(_odd_cells(classes), "class"))
+    inside = apart.select("signature", "class", "component", F.col("size").alias("m"), F.col("odd").alias("x"))
+    outside = apart.where("component <> largest").select(
+        "signature", F.col("class").alias("other"), F.col("component").alias("other_component"),
+        F.col("size").alias("n"), F.col("odd").alias("y"))
+    rest = inside.join(outside, "signature").where("component <> other_component").where(_PARITIES_NEAR) \
+        .select(*order("class", "other")).distinct().join(pairs, ["a", "b"], "left_anti")
     more = _links(rest, classes, texts)
     if not more.isEmpty():
         groups = connected(links.unionAll(more))
