@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import mixing, packing, quality_rules, secrets, sharding, shingle_join, toxicity, vector_links
+from sitelens.llm import mixing, packing, quality_rules, repeated_passages, secrets, sharding, shingle_join, toxicity, vector_links
 from sitelens.llm.common import read_corpus
 
 #: Shards of the sharding job, and the token that ends a document.
@@ -78,3 +78,9 @@ def vector_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def shingle_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of similar texts that every document belongs to."""
     return shingle_join.link_similar_texts(read_corpus(spark, data_dir))
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that the corpus has seen before."""
+    return repeated_passages.remove_repeated_passages(read_corpus(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
