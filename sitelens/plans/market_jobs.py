@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions.literals import decode_quote_swapped_json
+from sitelens.functions.text import strip_unicode
 from sitelens.operators import cohorts, market, profiles, searches
 from sitelens.operators.business_stats import city_vocabulary
 from sitelens.plans.inputs import Inputs
@@ -18,7 +19,11 @@ def popularity_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_searches_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).located
+    """Every search, whatever its radius text."""
+    inp = Inputs(spark, data_dir)
+    place = strip_unicode(F.col("address"))
+    typed = inp.table("searches").select("search_id", F.when(place != "", place).alias("place"))
+    return searches.geocode(typed, inp.table("gazetteer"))
 
 
 def radius_join_job(spark: SparkSession, data_dir: str) -> DataFrame:

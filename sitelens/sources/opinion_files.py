@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from sitelens import schemas
 
-# NULL is written as \N; an empty text stays a quoted empty field.
-_CSV = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\\N"}
+# NULL is written as a lone NUL character, which no sentence holds; an empty text stays a quoted empty
+# field, and blanks around a text are part of it.
+_CSV = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\0",
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_opinions(opinions: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitelens import schemas
 from sitelens.operators import market, profiles
-from sitelens.sources import formats, loaders
+from sitelens.sources import formats, loaders, opinion_files
 from sitelens.sources.tables import read_table
 
 
@@ -101,3 +101,25 @@ def test_tips_csv_and_feedback_of(spark, sf001, tmp_path):
     ids = spark.createDataFrame([(b,) for b in pdf.business_id.unique()[:5]], "business_id string")
     picked = formats.feedback_of(tips, ids)
     assert picked.count() == int(pdf.business_id.isin(pdf.business_id.unique()[:5]).sum())
+
+
+def test_opinion_files_keep_blanks_and_backslashes(spark, tmp_path):
+    rows = [(1, "top", 0, "food", "  blanks around  ", 0.5), (1, "top", 1, None, "\\N", -0.5),
+            (1, "top", 2, "x", 'two\nlines, "quoted"', 0.1), (1, "top", 3, "y", "", 0.2)]
+    schema = "batch_id long, cohort string, row_idx long, feature string, sentence string, sentiment double"
+    opinion_files.write_opinions(spark.createDataFrame(rows, schema), str(tmp_path / "opinions"))
+    back = opinion_files.read_opinions(spark, str(tmp_path / "opinions")).orderBy("row_idx").collect()
+    assert [tuple(r) for r in back] == [(b, c, i, f, s, v) for b, c, i, f, s, v in rows]
+
+
+def test_every_search_is_geocoded(spark, tmp_path):
+    from sitelens.plans import market_jobs
+
+    spark.createDataFrame([(1, "Paris", "5"), (2, " paris ", "ten"), (3, " ", "5")],
+                          "search_id long, address string, distance string") \
+        .selectExpr("*", "timestamp'2024-01-01' AS submitted_at", "cast(null AS string) AS category") \
+        .write.parquet(str(tmp_path / "searches.parquet"))
+    spark.createDataFrame([("Paris", 1, 2.35, 48.86)], "place string, rank int, lon double, lat double") \
+        .write.parquet(str(tmp_path / "gazetteer.parquet"))
+    got = market_jobs.geocode_searches_job(spark, str(tmp_path)).orderBy("search_id").collect()
+    assert [(r["search_id"], r["resolved"]) for r in got] == [(1, True), (2, True), (3, False)]
