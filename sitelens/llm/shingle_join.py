@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.llm.common import stored
+from sitelens.llm.common import slices, stored
 from sitelens.llm.components import connected
 
 #: Words per shingle, and the least similarity in percent.
@@ -176,7 +176,7 @@ DOCUMENT, PAIR, CROWDED = 0, 1, 2
 def _sign(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _Powers()
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             sets = list(shingle_sets(batch.column(1).to_pylist(), powers))
             classes = np.array([set_class(s) for s in sets])
@@ -248,14 +248,14 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     powers = _Powers()
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, 1)):
         sets = [s.tobytes() for s in shingle_sets(batch.column(1).to_pylist(), powers)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary()), batch.column(2)],
                                             ["class", "shingles", "size"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, 2, 3)):
         keep = []
         for x, y in zip(*(c.to_pylist() for c in batch.columns[2:])):
             both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
