@@ -4,7 +4,7 @@ Listing exports store ``attributes`` and ``hours`` as Python dict literals,
 e.g. ``{'WiFi': "u'free'", 'Open': True}``.  The grammar accepted here is the
 one such exports use: string keys, and values that are string literals
 (single or double quoted, optional ``u``/``r`` prefix), ``None``, ``True``,
-``False`` or plain numbers.  A string value keeps its content without the
+``False``, plain numbers, or dicts, lists and tuples of those, kept as their text.  A string value keeps its content without the
 outer quotes, so ``"u'free'"`` decodes to ``u'free'`` and stays different
 from ``'free'``; bare words decode to their own text.  Later repeats of a key
 win, as in a Python dict.
@@ -12,39 +12,81 @@ win, as in a Python dict.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Bare values that hold other values are read down to this depth.
+MAX_DEPTH = 12
+
+
+def _nested(atom: str) -> str:
+    """A value: an atom, or brackets around values that commas or colons separate.
+
+    Every repetition is possessive, so long texts neither backtrack nor use up the stack.
+    """
+    value = atom
+    for _ in range(MAX_DEPTH):
+        value = rf"(?:{atom}|[\[({{]\s*+(?:{value}\s*+(?:[,:]\s*+|(?=[\])}}])))*+[\])}}])"
+    return value
+
+
+def _object(key: str, value: str, comma: str) -> str:
+    """A whole text that is one pair of braces around ``key: value`` pairs."""
+    return rf"^\s*+\{{\s*+(?:{key}\s*+:\s*+{value}\s*+(?:{comma}|(?=\}})))*+\}}\s*+$"
+
+
 # One string literal: optional u/r prefix, then a quoted body where a
 # backslash escapes the next character.  A raw newline ends the literal.
-_STRING = r"""(?:[uUrR])?(?:'(?:[^'\\\n]|\\.)*'|"(?:[^"\\\n]|\\.)*")"""
+_STRING = r"""(?:[uUrR]?+(?:'[^'\\\n]*+(?:\\.[^'\\\n]*+)*+'|"[^"\\\n]*+(?:\\.[^"\\\n]*+)*+"))"""
 # A bare value: None, True, False or a decimal number.
-_BARE = r"""(?:None|True|False|[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"""
-_VALUE = f"(?:{_STRING}|{_BARE})"
-_PAIR = rf"{_STRING}\s*:\s*{_VALUE}"
+_BARE = r"(?:None|True|False|[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)"
+_VALUE = _nested(f"(?:{_STRING}|{_BARE})")
 
 # Whole text must be one dict literal (optional trailing comma).
-DICT_LITERAL = rf"^\s*\{{\s*(?:{_PAIR}(?:\s*,\s*{_PAIR})*\s*,?\s*)?\}}\s*$"
+DICT_LITERAL = _object(_STRING, _VALUE, r",\s*+")
 # The same pair with the key and the value captured, for extraction.
-PAIR_CAPTURE = rf"({_STRING})\s*:\s*({_VALUE})"
+PAIR_CAPTURE = rf"({_STRING})\s*+:\s*+({_VALUE})"
 
 _STRING_BODY = r"""(?s)^[uUrR]?['"](.*)['"]$"""
 
+# The same for JSON texts.
+_JSON_STRING = r'(?:"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+")'
+_JSON_BARE = r"(?:null|true|false|-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)"
+_JSON_VALUE = _nested(f"(?:{_JSON_STRING}|{_JSON_BARE})")
+JSON_OBJECT = _object(_JSON_STRING, _JSON_VALUE, r",\s*+(?!\})")
+JSON_PAIR_CAPTURE = rf"({_JSON_STRING})\s*+:\s*+({_JSON_VALUE})"
+
+# Pieces of a string body: plain text, a surrogate pair, a coded character, another escape.
+_PIECE = (r"(?s)[^\\]++|\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}|\\x[0-9a-fA-F]{2}"
+          r"|\\u[0-9a-fA-F]{4}|\\U[0-9a-fA-F]{8}|\\[0-7]{1,3}|\\.|\\")
+_SHORT_ESCAPES = {"n": "\n", "t": "\t", "r": "\r", "b": "\b", "f": "\f", "a": "\a", "v": "\v",
+                  "'": "'", '"': '"', "\\": "\\"}
+
 
 def is_dict_literal(text: Column) -> Column:
     """True when the text reads as a dict literal; NULL text counts as readable."""
     return F.when(text.isNull(), F.lit(True)).otherwise(text.rlike(DICT_LITERAL))
 
 
-def _unescape(body: Column) -> Column:
-    """Undo backslash escapes of a non-raw string body in one left-to-right pass."""
-    out = F.replace(body, F.lit("\\\\"), F.lit("\u0000"))
-    out = F.replace(out, F.lit("\\n"), F.lit("\n"))
-    out = F.replace(out, F.lit("\\t"), F.lit("\t"))
-    out = F.replace(out, F.lit("\\r"), F.lit("\r"))
-    out = F.replace(out, F.lit("\\'"), F.lit("'"))
-    out = F.replace(out, F.lit('\\"'), F.lit('"'))
-    return F.replace(out, F.lit("\u0000"), F.lit("\\"))
+def _unescape(body: Column, more: dict[str, str] | None = None) -> Column:
+    """Undo the backslash escapes of a string body; unknown ones and lone surrogates stay as they are."""
+    short = F.create_map(*(F.lit(x) for pair in {**_SHORT_ESCAPES, **(more or {})}.items() for x in pair))
+
+    def text(piece: Column) -> Column:
+        code = F.when(piece.rlike(r"^\\[0-7]"), F.conv(F.substring(piece, 2, 3), 8, 16)) \
+            .otherwise(F.substring(piece, 3, 8))
+        code = F.lpad(code, 8, "0")
+        is_character = code.rlike("^(?:0000(?![dD][89a-fA-F])|000[1-9a-fA-F]|0010)")
+        pair = F.concat(F.substring(piece, 3, 4), F.substring(piece, 9, 4))
+        return (F.when(~piece.startswith("\\"), piece)
+                .when(piece.rlike(r"^\\u.{4}\\u"), F.decode(F.unhex(pair), "UTF-16BE"))
+                .when(piece.rlike(r"^\\(?:[0-7]|[xuU][0-9a-fA-F]{2})"),
+                      F.when(is_character, F.decode(F.unhex(code), "UTF-32")).otherwise(piece))
+                .otherwise(F.coalesce(F.try_element_at(short, F.substring(piece, 2, 1)), piece)))
+
+    return F.array_join(F.transform(F.regexp_extract_all(body, F.lit(_PIECE), F.lit(0)), text), "")
 
 
 def literal_text(token: Column) -> Column:
@@ -62,19 +104,27 @@ def literal_text(token: Column) -> Column:
             .otherwise(body))
 
 
+def _fold(text: Column, pair: str, key: Callable[[Column], Column], value: Callable[[Column], Column]) -> Column:
+    """The pairs of a text as a map; a key seen again replaces the earlier entry."""
+    entries = F.arrays_zip(F.regexp_extract_all(text, F.lit(pair), F.lit(1)).alias("k"),
+                           F.regexp_extract_all(text, F.lit(pair), F.lit(2)).alias("v"))
+    return F.aggregate(
+        entries, F.create_map().cast("map<string,string>"),
+        lambda acc, e: F.map_concat(F.map_filter(acc, lambda k, _v: k != key(e.getField("k"))),
+                                    F.create_map(key(e.getField("k")), value(e.getField("v")))))
+
+
 def decode_dict_literal(text: Column) -> Column:
     """``map<string,string>`` of a dict-literal text; NULL when NULL or unreadable."""
-    keys = F.regexp_extract_all(text, F.lit(PAIR_CAPTURE), F.lit(1))
-    values = F.regexp_extract_all(text, F.lit(PAIR_CAPTURE), F.lit(2))
-    entries = F.arrays_zip(keys.alias("k"), values.alias("v"))
-    empty = F.create_map().cast("map<string,string>")
-    # Fold left to right; a key seen again replaces the earlier entry.
-    folded = F.aggregate(
-        entries, empty,
-        lambda acc, e: F.map_concat(
-            F.map_filter(acc, lambda k, _v: k != literal_text(e.getField("k"))),
-            F.create_map(literal_text(e.getField("k")), literal_text(e.getField("v")))))
-    return F.when(text.rlike(DICT_LITERAL), folded)
+    return F.when(text.rlike(DICT_LITERAL), _fold(text, PAIR_CAPTURE, literal_text, literal_text))
+
+
+def _json_text(token: Column) -> Column:
+    """Content of a JSON string; any other value without the blanks between its parts."""
+    body = F.regexp_extract(token, _STRING_BODY, 1)
+    return (F.when(~token.startswith('"'), F.regexp_replace(token, rf"({_JSON_STRING})|\s++", "$1"))
+            .when(F.contains(body, F.lit("\\")), _unescape(body, {"/": "/"}))
+            .otherwise(body))
 
 
 def decode_quote_swapped_json(text: Column) -> tuple[Column, Column]:
@@ -83,13 +133,8 @@ def decode_quote_swapped_json(text: Column) -> tuple[Column, Column]:
     Returns ``(parsed, map)``.  String members keep their content; other
     members (true, null, numbers, objects) keep their compact JSON text.
     """
-    variant = F.try_parse_json(F.replace(text, F.lit("'"), F.lit('"')))
-    is_object = F.schema_of_variant(variant).startswith("OBJECT")
-    members = variant.try_cast("map<string,variant>")
-    as_map = F.transform_values(
-        members,
-        lambda _k, v: F.when(F.is_variant_null(v), F.lit("null"))
-        .when(F.schema_of_variant(v) == "STRING", v.cast("string"))
-        .otherwise(F.to_json(v)))
-    parsed = F.coalesce(is_object, F.lit(False))
-    return parsed, F.when(parsed, as_map)
+    swapped = F.replace(text, F.lit("'"), F.lit('"'))
+    values = F.regexp_extract_all(swapped, F.lit(JSON_PAIR_CAPTURE), F.lit(2))
+    nested_ok = F.forall(values, lambda v: ~v.rlike(r"^[\[({]") | F.try_parse_json(v).isNotNull())
+    parsed = F.when(swapped.rlike(JSON_OBJECT), nested_ok).otherwise(F.lit(False))
+    return parsed, F.when(parsed, _fold(swapped, JSON_PAIR_CAPTURE, _json_text, _json_text))

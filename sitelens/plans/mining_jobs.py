@@ -22,13 +22,11 @@ class Mining:
     def lexicon(self) -> DataFrame:
         return self.inp.table("word_lexicon")
 
-    @cached_property
-    def all_documents(self) -> DataFrame:
-        return tm.feedback_documents(self.inp.table("reviews"), self.inp.table("tips"))
-
     @cached_property
     def documents(self) -> DataFrame:
-        return self.inp.reusable(tm.member_documents(self.inp.members, self.all_documents))
+        """Distinct feedback on cohort members; the rest never reaches a shuffle."""
+        reviews, tips = (tm.of_members(self.inp.members, self.inp.table(t)) for t in ("reviews", "tips"))
+        return self.inp.reusable(tm.feedback_documents(reviews, tips))
 
     @cached_property
     def doc_nouns(self) -> DataFrame:

@@ -81,6 +81,41 @@ def test_quote_swapped_json(spark):
     assert rows[1][0] is False and rows[1][1] is None
 
 
+def test_dict_literals_with_nested_values_and_escapes(spark):
+    long = "x" * 100_000
+    rows = [
+        ("{'Parking': {'lot': True, 'n': [1, (2, 'a}')]}, 'b': [], }", {"Parking": "{'lot': True, 'n': [1, (2, 'a}')]}", "b": "[]"}),
+        (r"{'a': 'caf\xe9', 'b': 'é\101\\n\n', 'c': r'\x41', 'd': '\U0001F600\q'}",
+         {"a": "café", "b": "éA\\n\n", "c": r"\x41", "d": "\U0001F600\\q"}),
+        ("{'a': '" + long + "'}", {"a": long}),
+        ("{'a': '" + r"\'" * 50_000 + "'}", {"a": "'" * 50_000}),
+        ("{'a': [1 2]}", None),
+        ("{'a': 1} junk", None),
+        ("{'a': 1 'b': 2}", None),
+    ]
+    df = spark.createDataFrame([(r[0],) for r in rows], "x string").coalesce(1)
+    assert [r[0] for r in df.select(literals.decode_dict_literal(F.col("x"))).collect()] == [r[1] for r in rows]
+    many = "{" + ", ".join(f"'k{i}': {i}" for i in range(20_000)) + "}"
+    assert spark.createDataFrame([(many,)], "x string").where(literals.is_dict_literal(F.col("x"))).count() == 1
+
+
+def test_quote_swapped_json_keeps_member_texts(spark):
+    rows = [
+        ("{'a': 1} junk", None),
+        ("{'a': 1, 'a': 2}", {"a": "2"}),
+        ("{'o': {'b': 1, 'a': 2.0}, 'n': 1e3, 't': true, 'z': null}",
+         {"o": '{"b":1,"a":2.0}', "n": "1e3", "t": "true", "z": "null"}),
+        (r"{'s': 'aé\/ b'}", {"s": "aé/ b"}),
+        ("{'a': 1,}", None),
+        ("{'a': {1: 2}}", None),
+        ("[1]", None),
+        ("{}", {}),
+    ]
+    df = spark.createDataFrame([(r[0],) for r in rows], "x string").coalesce(1)
+    parsed, m = literals.decode_quote_swapped_json(F.col("x"))
+    assert [tuple(r) for r in df.select(parsed, m).collect()] == [(r[1] is not None, r[1]) for r in rows]
+
+
 def test_score_and_band(spark):
     df = spark.createDataFrame([(75.0, 80.0, 50.0)], "o double, s double, p double")
     score = df.select(aggregates.success_score(F.col("o"), F.col("s"), F.col("p"))).first()[0]
