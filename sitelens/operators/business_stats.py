@@ -29,9 +29,9 @@ def city_vocabulary(business: DataFrame) -> DataFrame:
             .where(F.col("city") != "").groupBy("city").agg(F.count("*").alias("n")))
 
 
-def _city_label_rows(business: DataFrame) -> DataFrame:
+def _city_label_rows(business: DataFrame, *more: str) -> DataFrame:
     city_key = F.lower(strip_unicode(F.col("city")))
-    base = business.select("business_id", "categories", "stars", "review_count", "is_open",
+    base = business.select("business_id", "categories", "stars", "review_count", "is_open", *more,
                            city_key.alias("city_key"))
     base = base.where(F.col("city_key").isNotNull() & (F.col("city_key") != ""))
     return category_labels(base).join(base, "business_id")
@@ -56,6 +56,46 @@ def city_category_leaderboard(business: DataFrame, k: int = 10) -> DataFrame:
             .select("city_key", "label", "business_id", "rank", "ratings"))
 
 
+def site_gaps(business: DataFrame) -> DataFrame:
+    """Cells of 0.01 degree where a category of a city has more demand than its average cell, and no
+    more open competitors.
+
+    Coordinates are cut as the decimals they print as.  Only cells are ranked, never businesses.
+    """
+    cell = lambda c: F.floor(F.col(c).cast("string").cast("decimal(30,20)") * 100).cast("long")
+    has = lambda c: F.col(c).isNotNull() & ~F.isnan(c)
+    located = has("latitude") & has("longitude")
+    cells = (_city_label_rows(business.where(located), "latitude", "longitude")
+             .groupBy("city_key", "label", cell("latitude").alias("cell_lat"), cell("longitude").alias("cell_lon"))
+             .agg(F.coalesce(F.sum("review_count"), F.lit(0)).cast("long").alias("demand"),
+                  F.count_if(F.col("is_open") == 1).alias("competitors")))
+    group = Window.partitionBy("city_key", "label")
+    best = group.orderBy(F.desc("demand"), "competitors", "cell_lat", "cell_lon")
+    above = lambda c: F.col(c) * F.count("*").over(group) > F.sum(c).over(group)
+    return (cells.withColumn("is_gap", above("demand") & ~above("competitors")).where("is_gap")
+            .withColumn("position", F.row_number().over(best)).drop("is_gap"))
+
+
+def customer_affinity(business: DataFrame, reviews: DataFrame, tips: DataFrame) -> DataFrame:
+    """Per ordered pair of labels: customers who went to one business for each, and their share.
+
+    A customer's businesses of one label shrink to the smallest and largest id: only when both labels
+    have a single business, and the same one, is there no second business.
+    """
+    visits = reviews.select("user_id", "business_id").unionAll(tips.select("user_id", "business_id")) \
+        .where("user_id is not null").distinct()
+    tastes = visits.join(category_labels(business), "business_id").groupBy("user_id", "label") \
+        .agg(F.min("business_id").alias("low"), F.max("business_id").alias("high"))
+    others = tastes.select("user_id", F.col("label").alias("other_label"), F.col("low").alias("other_low"),
+                           F.col("high").alias("other_high"))
+    shared = (tastes.join(others, "user_id").where("label <> other_label")
+              .where("low <> high or other_low <> other_high or low <> other_low")
+              .groupBy("label", "other_label").agg(F.count("*").alias("shared")))
+    customers = tastes.groupBy("label").agg(F.count("*").alias("customers"))
+    return shared.join(customers, "label").select(
+        "label", "other_label", "shared", (F.col("shared") * 100 / F.col("customers")).alias("pct"))
+
+
 def review_count_reconciliation(business: DataFrame, reviews: DataFrame) -> DataFrame:
     """Listed review_count against distinct delivered reviews per business."""
     delivered = (reviews.select("business_id", "review_id").distinct()

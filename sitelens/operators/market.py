@@ -298,6 +298,32 @@ def market_star_bins(typed_searches: DataFrame, located: DataFrame, business: Da
     return near.unionByName(anywhere)
 
 
+def market_trend(typed_searches: DataFrame, located: DataFrame, business: DataFrame, reviews: DataFrame,
+                 mode: str = "regex") -> DataFrame:
+    """(search_id, year, n_reviews, n_businesses, mean_stars) of each search's market.
+
+    Reviews are summed per business and year first, and for searches without a
+    radius per category text, so no review is ever paired with a search.
+    """
+    _, _, open_ = _split_searches(typed_searches, located)
+    yearly = (reviews.select("review_id", "business_id", "stars", F.year("date").alias("year"))
+              .dropDuplicates(["review_id"]).where(F.col("year").isNotNull())
+              .groupBy("business_id", "year")
+              .agg(F.count("*").alias("n_reviews"), F.sum("stars").alias("sum_stars"),
+                   F.count("stars").alias("cnt_stars"), F.lit(1).cast("long").alias("n_businesses")))
+    sums = [F.sum(c).alias(c) for c in ("n_reviews", "n_businesses", "sum_stars", "cnt_stars")]
+    near = radius_market(typed_searches, located, business, mode).join(yearly, "business_id") \
+        .groupBy("search_id", "year").agg(*sums)
+    per_text = business.select("business_id", "categories").join(yearly, "business_id") \
+        .groupBy("categories", "year").agg(*sums)
+    matched = _pattern_matches(open_, business, mode)
+    per_pattern = (matched.join(per_text, matched.categories.eqNullSafe(per_text.categories))
+                   .groupBy("category_pattern", "year").agg(*sums))
+    return near.unionByName(_to_searches(open_, per_pattern)).select(
+        "search_id", "year", "n_reviews", "n_businesses",
+        F.try_divide("sum_stars", "cnt_stars").alias("mean_stars"))
+
+
 def market_cohorts(typed_searches: DataFrame, located: DataFrame, business: DataFrame,
                    k: int = 10, disjoint: bool = False, mode: str = "regex") -> DataFrame:
     """(search_id, cohort, business_id, position, ratings) for top and bottom k.

@@ -33,3 +33,12 @@ def feedback_orphans_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_feedback_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return bs.business_feedback_summary(inp.table("business"), inp.table("reviews"), inp.table("tips"))
+
+
+def site_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bs.site_gaps(Inputs(spark, data_dir).table("business"))
+
+
+def customer_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return bs.customer_affinity(inp.table("business"), inp.table("reviews"), inp.table("tips"))

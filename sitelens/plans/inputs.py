@@ -39,8 +39,11 @@ class Inputs:
 
     @cached_property
     def member_maps(self) -> DataFrame:
+        return self.maps_of(self.members)
+
+    def maps_of(self, members: DataFrame) -> DataFrame:
         """Decoded maps of cohort members only: the join comes before the decoding."""
-        ids = self.members.select("business_id").distinct()
+        ids = members.select("business_id").distinct()
         raw = self.table("business").select("business_id", "attributes", "hours") \
             .join(ids, "business_id", "left_semi")
         return raw.select(

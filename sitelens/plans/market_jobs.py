@@ -11,7 +11,7 @@ from sitelens.operators import cohorts, market, profiles, searches
 from sitelens.operators.business_stats import city_vocabulary
 from sitelens.plans.inputs import Inputs
 from sitelens.sources import loaders
-from sitelens.sources.workspace import data_key, output_dir
+from sitelens.sources.workspace import data_key, output_dir, written_table
 
 
 def popularity_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +88,16 @@ def other_businesses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every market by cohort, written for the report."""
     inp = Inputs(spark, data_dir)
-    return cohorts.profile_of(inp.market, inp.members)
+    return written_table(cohorts.profile_of(inp.market, inp.members),
+                         output_dir(spark, "cohort_profile", data_key(data_dir)))
+
+
+def market_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews, reviewed businesses and mean stars of every market, year by year."""
+    inp = Inputs(spark, data_dir)
+    return market.market_trend(inp.typed_searches, inp.located, inp.business, inp.table("reviews"))
 
 
 def business_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:

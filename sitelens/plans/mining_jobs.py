@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators import text_mining as tm
@@ -135,7 +135,7 @@ def negation_flip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mine_opinions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Mining(spark, data_dir).opinions
+    return Mining(spark, data_dir).opinions.drop("doc_key")
 
 
 def search_keywords(opinion_rows: DataFrame, hi: float = 0.9, lo: float = -0.7,
@@ -145,16 +145,13 @@ def search_keywords(opinion_rows: DataFrame, hi: float = 0.9, lo: float = -0.7,
     The saved-file keyword table is keyed by (batch, cohort); here the
     mined mentions of every search play the role of one batch, so each
     search gets keywords drawn from its own top and bottom businesses.
-    Tie order inside a sentence and document follows (source_rank, doc_id,
-    sent_idx, tok_idx), the corpus order of reviews before tips.
+    The first mention of a feature is the one with the smallest place in the
+    corpus, reviews before tips; places are compared, never sorted or numbered.
     """
     from sitelens.operators import opinions as op
     ordered = opinion_rows.select(
         F.col("search_id").alias("batch_id"), "cohort", "feature", "sentence", "sentiment",
-        F.row_number().over(
-            Window.partitionBy("search_id", "cohort")
-            .orderBy("source_rank", F.col("doc_id").asc_nulls_last(), "sent_idx", "tok_idx", "_copy")
-        ).cast("long").alias("row_idx"))
+        F.struct("source_rank", "doc_key", "sent_idx", "tok_idx", "_copy").alias("row_idx"))
     table = op.review_insights(ordered, hi, lo, min_count)
     return table.withColumnRenamed("batch_id", "search_id")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitelens.functions.text import clean_sentence
 from sitelens.operators import opinions as op
 from sitelens.plans.inputs import Inputs
+from sitelens.sources.workspace import data_key, output_dir, written_table
 
 
 def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +67,8 @@ def clean_sentence_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return op.review_insights(_saved(spark, data_dir))
+    """The keyword table of every saved file; the positive share of every run is written beside it."""
+    saved = _saved(spark, data_dir)
+    folder = (spark, "review_insights", data_key(data_dir))
+    written_table(op.positive_share(saved), output_dir(*folder, "positive_share"))
+    return written_table(op.review_insights(saved), output_dir(*folder, "keywords"), by=("batch_id", "cohort"))

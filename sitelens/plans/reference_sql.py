@@ -578,3 +578,53 @@ ranked_f AS (
          count(*) OVER (PARTITION BY search_id, cohort) AS n FROM freq)
 SELECT search_id, cohort, lemma, freq, CAST(position AS INTEGER) AS position FROM ranked_f
 WHERE position <= floor(n / 2)"""
+
+SITE_GAPS_SQL = f"""
+WITH {_CITY_LABELS_CTE},
+cells AS (
+  SELECT c.city_key, c.label,
+         CAST(floor(CAST(CAST(b.latitude AS VARCHAR) AS DECIMAL(30, 20)) * 100) AS BIGINT) AS cell_lat,
+         CAST(floor(CAST(CAST(b.longitude AS VARCHAR) AS DECIMAL(30, 20)) * 100) AS BIGINT) AS cell_lon,
+         CAST(coalesce(sum(b.review_count), 0) AS BIGINT) AS demand,
+         count(*) FILTER (WHERE b.is_open = 1) AS competitors
+  FROM city_rows c JOIN business b USING (business_id)
+  WHERE NOT isnan(b.latitude) AND NOT isnan(b.longitude) GROUP BY ALL),
+means AS (SELECT city_key, label, avg(demand) AS d, avg(competitors) AS c FROM cells GROUP BY ALL)
+SELECT cells.*, CAST(row_number() OVER (PARTITION BY city_key, label
+       ORDER BY demand DESC, competitors, cell_lat, cell_lon) AS INTEGER) AS position
+FROM cells JOIN means USING (city_key, label) WHERE demand > d AND competitors <= c"""
+
+CUSTOMER_AFFINITY_SQL = f"""
+WITH {_LABELS_CTE},
+visits AS (SELECT user_id, business_id FROM reviews UNION SELECT user_id, business_id FROM tips),
+tastes AS (SELECT * FROM visits JOIN labels USING (business_id) WHERE user_id IS NOT NULL),
+customers AS (SELECT label, count(DISTINCT user_id) AS n FROM tastes GROUP BY label)
+SELECT a.label, b.label AS other_label, count(DISTINCT a.user_id) AS shared,
+       100.0 * count(DISTINCT a.user_id) / any_value(n) AS pct
+FROM tastes a JOIN tastes b ON a.user_id = b.user_id AND a.business_id <> b.business_id AND a.label <> b.label
+JOIN customers ON customers.label = a.label GROUP BY a.label, b.label"""
+
+MARKET_TREND_SQL = f"""
+WITH market AS ({SEARCH_MARKET_SQL}),
+once AS (SELECT DISTINCT review_id, business_id, stars, year(date) AS year FROM reviews)
+SELECT search_id, CAST(year AS INTEGER) AS year, count(*) AS n_reviews,
+       count(DISTINCT business_id) AS n_businesses, avg(stars) AS mean_stars
+FROM market JOIN once USING (business_id) GROUP BY search_id, year"""
+
+ALTERNATIVE_REPORT_SQL = f"""
+WITH report AS ({MARKET_REPORT_SQL}),
+members AS (
+  SELECT 'top' AS cohort, search_id, business_id, rank FROM ({TOP_BUSINESSES_SQL})
+  UNION ALL SELECT 'bottom', search_id, business_id, rank FROM ({BOTTOM_BUSINESSES_DISJOINT_SQL})),
+lists AS (SELECT search_id, cohort, list(business_id ORDER BY rank) AS members FROM members GROUP BY ALL),
+kept AS (
+  SELECT cohort, feature, row_idx, round_even(sentiment, 1) AS r FROM saved_opinions
+  WHERE batch_id = (SELECT min(batch_id) FROM saved_opinions) AND feature IS NOT NULL
+    AND CASE cohort WHEN 'top' THEN round_even(sentiment, 1) >= 0.7 ELSE round_even(sentiment, 1) <= -0.4 END),
+features AS (SELECT cohort, feature, arg_min(r, row_idx) AS r FROM kept GROUP BY ALL HAVING count(*) > 1),
+words AS (
+  SELECT cohort, list(feature ORDER BY CASE cohort WHEN 'top' THEN -r ELSE r END, feature) AS keywords
+  FROM features GROUP BY cohort)
+SELECT search_id, cohort, status, success_score, coalesce(members, []) AS members, coalesce(keywords, []) AS keywords
+FROM report CROSS JOIN (VALUES ('top'), ('bottom')) c(cohort)
+LEFT JOIN lists USING (search_id, cohort) LEFT JOIN words USING (cohort)"""

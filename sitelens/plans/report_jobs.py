@@ -11,7 +11,7 @@ from sitelens.functions.literals import decode_dict_literal
 from sitelens.functions.text import strip_unicode
 from sitelens.operators import aggregates, cohorts, market, opinions, profiles
 from sitelens.plans.inputs import Inputs
-from sitelens.sources.workspace import data_key, output_dir
+from sitelens.sources.workspace import data_key, output_dir, written_table
 
 SITE_RADIUS_KM = 5.0
 
@@ -116,6 +116,47 @@ def market_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_report(spark, data_dir, output_dir(spark, "market_report", data_key(data_dir)))
 
 
+def alternative_report(spark: SparkSession, data_dir: str, out_dir: str, k: int = 10,
+                       batch_id: int | None = None, hi: float = 0.7, lo: float = -0.4) -> DataFrame:
+    """Answer every search with cohorts that never overlap and keywords in order of their sentiment.
+
+    One row per search and cohort.  Written under ``out_dir``: ``cohorts``,
+    ``common_attributes``, ``keywords`` and ``quarantine``.  Keywords come from
+    one saved batch, the earliest when none is given.
+    """
+    inp = Inputs(spark, data_dir, k)
+    saved = inp.table("saved_opinions")
+    if batch_id is None:
+        batch = saved.join(saved.agg(F.min("batch_id").alias("batch_id")), "batch_id", "left_semi")
+    else:
+        batch = saved.where(F.col("batch_id") == batch_id)
+    written_table(inp.search_quarantine, os.path.join(out_dir, "quarantine"))
+    members = written_table(market.market_cohorts(inp.typed_searches, inp.located, inp.business, k, disjoint=True),
+                            os.path.join(out_dir, "cohorts"), by=("cohort",))
+    written_table(profiles.common_attributes(profiles.attribute_pair_counts(members, inp.maps_of(members))),
+                  os.path.join(out_dir, "common_attributes"))
+    keywords = written_table(
+        opinions.keywords_by_sentiment(opinions.keyword_summary(opinions.strong_opinions(batch, hi, lo))),
+        os.path.join(out_dir, "keywords"), by=("cohort",))
+
+    def listed(rows: DataFrame, keys: list[str], item: str, name: str) -> DataFrame:
+        in_order = F.array_sort(F.collect_list(F.struct("position", item)))
+        return rows.groupBy(*keys).agg(F.transform(in_order, lambda x: x[item]).alias(name))
+
+    empty = F.array().cast("array<string>")
+    return (summary_rows(inp, batch_positive_share(saved, batch_id))
+            .select("search_id", F.explode(F.array(F.lit(cohorts.TOP), F.lit(cohorts.BOTTOM))).alias("cohort"),
+                    "status", "success_score")
+            .join(listed(members, ["search_id", "cohort"], "business_id", "members"), ["search_id", "cohort"], "left")
+            .join(listed(keywords, ["cohort"], "feature", "keywords"), "cohort", "left")
+            .select("search_id", "cohort", "status", "success_score", F.coalesce("members", empty).alias("members"),
+                    F.coalesce("keywords", empty).alias("keywords")))
+
+
+def alternative_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alternative_report(spark, data_dir, output_dir(spark, "alternative_report", data_key(data_dir)))
+
+
 def score_all_sites(business: DataFrame, radius_km: float = SITE_RADIUS_KM) -> DataFrame:
     """Every business as a candidate site for its first category label.
 

@@ -43,6 +43,12 @@ def data_key(data_dir: str) -> str:
     return hashlib.sha1(name.encode()).hexdigest()[:12]
 
 
+def written_table(df: DataFrame, path: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a job's table, one folder per value of the ``by`` columns, and read it back."""
+    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def temporary_table(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as Parquet below the shared folder and read it back.
 

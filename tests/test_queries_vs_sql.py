@@ -11,6 +11,10 @@ from sitelens.plans import (business_jobs, load_jobs, market_jobs, mining_jobs,
                             reference_sql as sql, report_jobs, stream_jobs)
 
 CASES = [
+    ("site_gaps", business_jobs.site_gaps_job, sql.SITE_GAPS_SQL),
+    ("customer_affinity", business_jobs.customer_affinity_job, sql.CUSTOMER_AFFINITY_SQL),
+    ("market_trend", market_jobs.market_trend_job, sql.MARKET_TREND_SQL),
+    ("alternative_report", report_jobs.alternative_report_job, sql.ALTERNATIVE_REPORT_SQL),
     ("score_all_sites", report_jobs.score_all_sites_job, sql.SCORE_ALL_SITES_SQL),
     ("city_category_leaderboard", business_jobs.city_category_leaderboard_job, sql.CITY_CATEGORY_LEADERBOARD_SQL),
     ("city_category_stats", business_jobs.city_category_stats_job, sql.CITY_CATEGORY_STATS_SQL),
