@@ -1,11 +1,15 @@
 """Licence detection with inheritance along folders.
 
-Notices in a file are compared with licence templates by the cosine of sparse
-TF-IDF vectors.  A file without a notice of its own takes the licence of the
-nearest folder above it that has a licence file.
+Notices in a file are compared with licence texts and standard headers by the
+cosine of sparse TF-IDF vectors.  A notice is read as a whole first, from its
+first telling word to the last, as in a licence file; then by paragraph; then by
+line.  The widest reading that matches counts.  An SPDX identifier needs no
+comparison.  A file without a notice of its own takes the licence of the nearest
+folder above it that has a licence file.
 
-Only words of the templates have weights, and their document frequencies come
-from the notices of all files.  Everything is native Spark.
+Only words of the templates have weights, by the number of templates that have
+them, so the licence of a file does not depend on other files.  Everything is
+native Spark.
 
 Defined results: NULL and empty texts have no notice; files without a path
 inherit nothing; of several licence files in one folder the best match counts,
@@ -14,13 +18,40 @@ ties by name of the licence; an empty table gives an empty table.
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.common import stored
 
-#: Short public notices of common licences, by SPDX name.
-TEMPLATES = [
+#: Full licence texts, by SPDX name.
+TEXTS = Path(__file__).with_name("licence_texts")
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
+        "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+_CC = "This work is licensed under the Creative Commons {} 4.0 International License"
+#: Standard headers and short notices, by SPDX name.
+HEADERS = [
+    ("AGPL-3.0", _GNU.format("Affero General Public License", 3)),
+    ("GPL-2.0", _GNU.format("General Public License", 2)),
+    ("GPL-3.0", _GNU.format("General Public License", 3)),
+    ("LGPL-2.1", _GNU.format("Lesser General Public License", 2.1)),
+    ("LGPL-3.0", _GNU.format("Lesser General Public License", 3)),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+                "MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("ISC", "ISC License"),
+    ("BSL-1.0", "Boost Software License, Version 1.0"),
+    ("Zlib", "zlib License"),
+    ("CC-BY-4.0", _CC.format("Attribution")),
+    ("CC-BY-NC-4.0", _CC.format("Attribution-NonCommercial")),
+    ("CC-BY-SA-4.0", _CC.format("Attribution-ShareAlike")),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("BSD-2-Clause", "Redistribution and use permitted under the BSD 2-Clause Simplified License"),
     ("BSD-3-Clause", "Redistribution and use permitted under the BSD 3-Clause New or Revised License"),
@@ -34,39 +65,58 @@ TEMPLATES = [
     ("MIT", "Released under the MIT License"),
     ("MPL-2.0", "Subject to the terms of the Mozilla Public License, v. 2.0"),
 ]
-NOTICE = r"(?i)licen[sc]|copyright|creative commons|public domain|redistribution"
-LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)[^/]*$"
+#: Where the Affero licence differs from version 3 of the GPL.
+AFFERO = ("GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007. Remote Network Interaction: if you modify the "
+          "Program, your modified version must prominently offer all users interacting with it remotely through a computer "
+          "network an opportunity to receive the Corresponding Source from a network server at no charge")
+NOTICE = r"(?i)licen[sc]|copyright|creative commons|public domain|redistribution|permission is hereby|free software"
+#: Words that end the disclaimers of short licences.
+LAST = "damage|software|source distribution"
+SPDX = r"SPDX-License-Identifier:[ \t]*\(?([A-Za-z0-9.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[A-Za-z0-9.+-]+)*)"
+LICENCE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying|notice)[^/]*$"
+TERM = r"[a-z0-9]+(?:\.[a-z0-9]+)*"
 MIN_COSINE = 0.6
 
 
-def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[a-z0-9]+(?:[.-][a-z0-9]+)*"), F.lit(0)))
+def licence_templates() -> list[tuple[str, set[str]]]:
+    """Names and words of all licence texts and headers."""
+    texts = [(p.name.removesuffix(".txt"), p.read_text("utf-8")) for p in sorted(TEXTS.glob("*.txt"))]
+    texts.append(("AGPL-3.0", dict(texts)["GPL-3.0"] + AFFERO))
+    return [(name, set(re.findall(TERM, text.lower()))) for name, text in texts + HEADERS]
 
 
 def own_licences(files: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
     """Files with a notice that matches a template: ``id``, ``licence`` and ``cosine`` of the best match."""
-    spark = files.sparkSession
-    templates = spark.createDataFrame(TEMPLATES, "licence string, notice string") \
-        .select("licence", F.explode(_terms(F.col("notice"))).alias("term"))
-    lines = F.filter(F.split(text_col, "\n"), lambda x: x.rlike(NOTICE))
-    notices = files.where(F.col(text_col).rlike(NOTICE)).select(F.col(id_col).alias("id"), F.posexplode(lines))
-    notices = stored(notices.select("id", "pos", F.explode(_terms(F.col("col"))).alias("term")))
-    words = F.broadcast(templates.select("term").distinct())  # as many as the templates have
-    n = notices.select("id", "pos").distinct().count()
-    idf = words.join(notices.groupBy("term").count(), "term", "left") \
-        .select("term", F.log((n + 2) / (F.coalesce("count", F.lit(0)) + 1)).alias("idf"))
-    idf = F.broadcast(stored(idf))
-    weighed = templates.join(idf, "term").withColumn("idf", F.col("idf") + 0.1)
-    norms = weighed.groupBy("licence").agg(F.sqrt(F.sum(F.col("idf") ** 2)).alias("norm"))
-    weighed = F.broadcast(weighed.join(norms, "licence"))
-    own = notices.join(idf, "term").withColumn("own", F.col("idf") + 0.1).drop("idf")
-    lengths = own.groupBy("id", "pos").agg(F.sqrt(F.sum(F.col("own") ** 2)).alias("length"))
-    dots = own.join(weighed, "term").groupBy("id", "pos", "licence", "norm") \
-        .agg(F.sum(F.col("own") * F.col("idf")).alias("dot"))
-    cosines = dots.join(lengths, ["id", "pos"]).select(
-        "id", "licence", F.least(F.lit(1.0), F.col("dot") / (F.col("norm") * F.col("length"))).alias("cosine"))
-    best = F.min(F.struct((-F.round("cosine", 9)).alias("near"), "licence"))
-    return cosines.where(F.col("cosine") >= MIN_COSINE).groupBy("id").agg(best.alias("best")) \
+    templates = licence_templates()
+    found = Counter(term for _, terms in templates for term in terms)
+    idf = {term: math.log((len(templates) + 1) / n) for term, n in found.items()}
+    norms = [math.sqrt(sum(idf[t] ** 2 for t in terms)) for _, terms in templates]
+    weights = files.sparkSession.createDataFrame(
+        [(t, w * w, [w * w / norm if t in terms else 0.0 for (_, terms), norm in zip(templates, norms)])
+         for t, w in idf.items()], "term string, square double, dots array<double>")
+
+    text = F.col(text_col)
+    files = files.where(text.rlike(NOTICE)).select(F.col(id_col).alias("id"), text.alias("text"))
+    telling = lambda parts: F.filter(parts, lambda x: x.rlike(NOTICE))
+    word = NOTICE.removeprefix("(?i)")
+    whole = F.array(F.regexp_extract("text", rf"(?is)[^\n]*(?:{word})(?:.*(?:{word}|{LAST}))?[^\n]*", 0))
+    # Lines of comment marks alone part paragraphs too.
+    readings = [whole, telling(F.split("text", r"\n[^A-Za-z0-9\n]*(?=\n)")), telling(F.split("text", "\n"))]
+    notices = files.select("id", F.explode(F.concat(*(F.transform(r, lambda x, k=k: F.struct(
+        F.lit(k).alias("reading"), x.alias("notice"))) for k, r in enumerate(readings)))).alias("x")).select("id", "x.*").distinct()
+    terms = F.array_distinct(F.regexp_extract_all(F.lower("notice"), F.lit(TERM), F.lit(0)))
+    notices = notices.select("id", "reading", F.xxhash64("notice").alias("notice"), F.explode(terms).alias("term"))
+    sums = notices.join(F.broadcast(weights), "term").groupBy("id", "reading", "notice").agg(
+        F.sqrt(F.sum("square")).alias("length"), *(F.sum(F.col("dots")[k]).alias(f"dot{k}") for k in range(len(templates))))
+    near = F.array_min(F.array(*(F.struct((-F.round(F.least(F.lit(1.0), F.col(f"dot{k}") / F.col("length")), 9)).alias("near"),
+                                          F.lit(name).alias("licence")) for k, (name, _) in enumerate(templates))))
+    matched = sums.select("id", "reading", near.alias("best")).where(F.col("best.near") <= -MIN_COSINE) \
+        .select("id", "reading", "best.*")
+    declared = F.regexp_replace(F.regexp_extract("text", SPDX, 1), r"(?<=GPL-[0-9]\.[0-9])(-only|-or-later|\+)", "")
+    declared = files.select("id", F.lit(-1).alias("reading"), F.lit(-1.0).alias("near"), declared.alias("licence")) \
+        .where("licence <> ''")
+    best = F.min(F.struct("reading", "near", "licence"))
+    return matched.unionByName(declared).groupBy("id").agg(best.alias("best")) \
         .select("id", F.col("best.licence").alias("licence"), (-F.col("best.near")).alias("cosine"))
 
 
