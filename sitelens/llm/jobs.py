@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import mixing, packing, quality_rules, repeated_passages, secrets, sharding, shingle_join, toxicity, vector_links
+from sitelens.llm import (byte_pairs, mixing, packing, quality_rules, ranked_search, repeated_passages, secrets, sharding,
+                          shingle_join, toxicity, vector_links)
 from sitelens.llm.common import read_corpus
 
 #: Shards of the sharding job, and the token that ends a document.
@@ -84,3 +85,18 @@ def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that the corpus has seen before."""
     return repeated_passages.remove_repeated_passages(read_corpus(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 best documents for every benchmark item."""
+    return ranked_search.search_documents(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+
+
+def byte_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded and decoded again: number of tokens, digests of the ids and of the text."""
+    vocabulary = byte_pairs.vocabulary_path()
+    encoded = byte_pairs.encode_texts(read_corpus(spark, data_dir), vocabulary)
+    return byte_pairs.decode_texts(encoded, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
