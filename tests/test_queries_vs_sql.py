@@ -11,6 +11,7 @@ from sitelens.plans import (business_jobs, load_jobs, market_jobs, mining_jobs,
                             reference_sql as sql, report_jobs, stream_jobs)
 
 CASES = [
+    ("duplicate_listings", business_jobs.duplicate_listings_job, business_jobs.DUPLICATE_LISTINGS_SQL),
     ("site_gaps", business_jobs.site_gaps_job, sql.SITE_GAPS_SQL),
     ("customer_affinity", business_jobs.customer_affinity_job, sql.CUSTOMER_AFFINITY_SQL),
     ("market_trend", market_jobs.market_trend_job, sql.MARKET_TREND_SQL),
