@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.llm.common import stored
-from sitelens.llm.components import connected
+from sitelens.operators.components import connected
 
 TABLES, PROJECTIONS, WIDTH = 20, 12, 2.0
 BLOCK = 500
+#: Rows that one call compares, in many buckets.
+BATCH_ROWS = 50_000
 _SEED = 7
 
 
@@ -56,37 +58,46 @@ def _hash_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"rep": same["rep"], "keys": list(bucket_keys(same["vector"]))})
 
 
-def compare_block(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Per vector of a bucket's block pair: weight of its new links, and the smallest vector it connects to."""
-    table, first, second = (int(rows[c].iloc[0]) for c in ("table", "first", "second"))
-    rows = rows.sort_values("rep", kind="stable")
-    left = rows[rows["block"] == first]
-    right = left if first == second else rows[rows["block"] == second]
-    x, y = _unit(left["vector"]), _unit(right["vector"])
-    near = x @ y.T >= min_cosine
-    if first == second:
+def _compare(ids: np.ndarray, weights: np.ndarray, x: np.ndarray, keys: np.ndarray, split: int, table: int,
+             min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows before ``split`` against the others (all against all if there are none): per row the weight of
+    its links that no earlier table found, and the smallest id it connects to."""
+    other = slice(split if split < len(ids) else 0, len(ids))
+    near = x[:split] @ x[other].T >= min_cosine
+    if not other.start:
         np.fill_diagonal(near, False)
-    new = near
-    if table:
-        a, b = np.stack(left["keys"])[:, :table], np.stack(right["keys"])[:, :table]
-        i, j = np.nonzero(near)
-        new = near.copy()
-        new[i, j] = ~(a[i] == b[j]).any(axis=1)
-    ids = np.concatenate([left["rep"], right["rep"]])
-    low, n = ids.copy(), len(left)
-    while True:
-        far = np.iinfo(np.int64).max
-        up = np.minimum(low[:n], np.where(near, low[n:], far).min(axis=1, initial=far))
-        down = np.minimum(low[n:], np.where(near, up[:, None], far).min(axis=0, initial=far))
-        after = np.concatenate([up, down])
-        if first == second:
-            after[:n] = after[n:] = np.minimum(up, down)
-        if (after == low).all():
+    i, j = np.nonzero(near)
+    new = ~(keys[i, :table] == keys[other][j, :table]).any(axis=1)
+    links = np.bincount(i[new], weights[other][j[new]], len(ids))
+    if other.start:
+        links += np.bincount(j[new] + split, weights[i[new]], len(ids))
+    low = ids.copy()
+    while len(i):
+        before = low.copy()
+        least = np.minimum(low[i], low[j + other.start])
+        np.minimum.at(low, i, least)
+        np.minimum.at(low, j + other.start, least)
+        if (low == before).all():
             break
-        low = after
-    weight = [new @ right["n"].to_numpy()] + ([left["n"].to_numpy() @ new] if first != second else [])
-    count = len(ids) if first != second else n
-    return pd.DataFrame({"rep": ids[:count], "links": np.concatenate(weight), "low": low[:count]})
+    return links.astype(np.int64), low
+
+
+def compare_blocks(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
+    """Compare the blocks of many buckets, each for itself: (rep, links, low) per vector and block pair."""
+    found = []
+    for _, same in rows.groupby("size"):
+        place = ["label", "table", "key", "first", "second"]
+        same = same.sort_values([*place, "side", "rep"], kind="stable")
+        x, keys = _unit(same["vector"]), np.stack(same["keys"])
+        ids, weights, table, side = (same[c].to_numpy() for c in ("rep", "n", "table", "side"))
+        order = same[place].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (order[1:] != order[:-1]).any(axis=1), True])
+        for a, b in zip(starts[:-1], starts[1:]):
+            split, alone = int((side[a:b] == 0).sum()), order[a, 3] == order[a, 4]
+            if b - a > 1 and split and alone == (split == b - a):
+                found.append((ids[a:b], *_compare(ids[a:b], weights[a:b], x[a:b], keys[a:b], split, table[a], min_cosine)))
+    columns = zip(*found) if found else [np.zeros(0, dtype=np.int64)] * 3
+    return pd.DataFrame(dict(zip(("rep", "links", "low"), map(np.concatenate, columns) if found else columns)))
 
 
 def link_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "vec_id",
@@ -107,18 +118,20 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
     reps = stored(rows.join(classes.select(F.col("rep").alias("vec_id"), "n"), "vec_id")
                   .select(F.col("vec_id").alias("rep"), "label", "n", pack("v").alias("vector")))
     keys = stored(reps.select("rep", "vector").mapInPandas(_hash_batches, "rep long, keys array<long>")
-                  .join(reps.select("rep", "label"), "rep"))
-    placed = keys.select("rep", "label", F.posexplode("keys").alias("table", "key"))
-    bucket = ["label", "table", "key"]
-    sizes = placed.groupBy(bucket).count().where("count > 1") \
-        .withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
+                  .join(reps.select("rep", "label", F.length("vector").alias("size")), "rep"))
+    placed = keys.select("rep", "label", "size", F.posexplode("keys").alias("table", "key"))
+    bucket = ["label", "size", "table", "key"]
+    sizes = stored(placed.groupBy(bucket).count().where("count > 1")
+                   .withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int")))
+    batches = (sizes.agg(F.sum(F.col("count") * F.col("blocks"))).first()[0] or 0) // BATCH_ROWS + 1
     met = placed.join(sizes, bucket).withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    met = met.withColumn("other", other).withColumns({"first": F.least("block", "other"),
-                                                      "second": F.greatest("block", "other")})
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")}) \
+        .withColumns({"side": (F.col("block") != F.col("first")).cast("int"),
+                      "batch": F.pmod(F.xxhash64(*bucket, "first", "second"), F.lit(batches))})
     full = met.join(reps.select("rep", "n", "vector"), "rep").join(keys.select("rep", "keys"), "rep")
-    found = stored(full.groupBy(*bucket, "first", "second").applyInPandas(
-        lambda rows: compare_block(rows, min_cosine), "rep long, links long, low long"))
+    found = stored(full.groupBy("batch").applyInPandas(
+        lambda rows: compare_blocks(rows, min_cosine), "rep long, links long, low long"))
     groups = connected(found.select(F.col("rep").alias("a"), F.col("low").alias("b")))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     known = classes.join(links, "rep", "left").join(groups.withColumnRenamed("id", "rep"), "rep", "left") \
