@@ -23,11 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import geo
-from sitelens.operators import cohorts
-
-# Category patterns are matched against distinct category texts; the
-# pattern side is broadcast when it has at most this many rows.
-MAX_BROADCAST_PATTERNS = 100_000
+from sitelens.operators import cohorts, pattern_index
 
 
 def popularity_score(business: DataFrame) -> DataFrame:
@@ -128,25 +124,11 @@ def pattern_is_usable(mode: str = "regex") -> F.Column:
 def _match_patterns(patterns: DataFrame, texts: DataFrame, mode: str = "regex") -> DataFrame:
     """(category_pattern, categories) where the pattern selects the text.
 
-    The pattern is a case-insensitive, Unicode-aware, unanchored regular
-    expression; a NULL pattern selects every text, NULL included, while a
-    NULL text matches no pattern.  Both sides are distinct values, so the
-    number of regex evaluations is (distinct patterns) x (distinct category
-    texts), never searches x businesses.  The pattern side is broadcast when
-    its row count is within ``MAX_BROADCAST_PATTERNS``.
+    Both sides are distinct values.  A NULL pattern selects every text, NULL
+    included, while a NULL text matches no pattern.
     """
-    cond = F.col("category_pattern").isNull() | F.coalesce(category_matches(mode), F.lit(False))
-    patterns = patterns.where(pattern_is_usable(mode))
-    n_patterns = patterns.count()
-    if n_patterns <= MAX_BROADCAST_PATTERNS:
-        return texts.join(F.broadcast(patterns), cond)
-    # Beyond the broadcast bound, match block by block: patterns are hashed
-    # into buckets and every text is offered to each bucket, so each task
-    # evaluates one bucket of patterns against a slice of texts.
-    buckets = n_patterns // MAX_BROADCAST_PATTERNS + 1
-    p = patterns.withColumn("_b", F.pmod(F.xxhash64("category_pattern"), F.lit(buckets)))
-    t = texts.withColumn("_b", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return t.join(p, "_b").where(cond).drop("_b")
+    found = pattern_index.candidate_texts(patterns.where(pattern_is_usable(mode)), texts, mode)
+    return found.where(F.col("category_pattern").isNull() | F.coalesce(category_matches(mode), F.lit(False)))
 
 
 def category_market(searches: DataFrame, business: DataFrame, mode: str = "regex") -> DataFrame:
