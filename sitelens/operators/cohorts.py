@@ -39,6 +39,16 @@ def bottom_businesses(market: DataFrame, k: int = 10, disjoint: bool = False) ->
     return _ranked(pool, k, descending=False).select("search_id", "business_id", "rank", "ratings")
 
 
+def ends_of(rows: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Rows of each group that can be among the ``k`` first or last of any market holding the whole group.
+
+    With disjoint cohorts ``k`` rows at the low end may belong to the top, so that end keeps twice as many.
+    """
+    place = lambda order: F.row_number().over(Window.partitionBy(*keys).orderBy(order, "business_id"))
+    return rows.withColumns({"_first": place(F.col("ratings").desc_nulls_last()), "_last": place(F.col("ratings").asc_nulls_last())}) \
+        .where((F.col("_first") <= k) | (F.col("_last") <= 2 * k)).drop("_first", "_last")
+
+
 def other_businesses(market: DataFrame, k: int = 10) -> DataFrame:
     """Market rows in neither cohort (anti-join, never NOT IN)."""
     members = (top_businesses(market, k).select("search_id", "business_id")

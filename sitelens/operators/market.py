@@ -1,20 +1,10 @@
 """Markets: the businesses around each search, by radius and category.
 
-The radius join is an equi-join on grid cells followed by the exact
-haversine test, so no search is compared with every business:
-
-* each search picks a grid level from its radius and latitude, fine enough
-  that its bounding box covers at most 4 x 4 cells;
-* businesses are assigned one cell per level that some search uses (the
-  set of levels comes from a fixed domain of 14 values, so it is read on the
-  driver and each business row is exploded into that many cells);
-* search cells and business cells meet in a shuffle join on
-  ``(level, lat_cell, lon_cell)``; hot cells (a dense city) are split by
-  adaptive skew-join handling;
-* the exact rounded distance then decides membership.
-
-Circles holding a pole take every longitude; boxes crossing the
-antimeridian wrap because longitude cells are taken modulo the cell count.
+The radius join is an equi-join on areas that hold few businesses each (see
+``areas``), followed by the exact haversine test, so no search is compared with
+every business and a dense city is spread over many tasks.  Sums and rankings
+do not list what an area inside the circle holds: it is summed or ranked once for
+every category pattern, whatever the number of searches around it.
 """
 
 from __future__ import annotations
@@ -23,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import geo
-from sitelens.operators import cohorts, pattern_index
+from sitelens.operators import areas, cohorts, pattern_index
+from sitelens.sources.workspace import temporary_table
 
 
 def popularity_score(business: DataFrame) -> DataFrame:
@@ -31,29 +22,8 @@ def popularity_score(business: DataFrame) -> DataFrame:
     return business.withColumn("ratings", F.col("stars") * F.col("review_count").cast("double"))
 
 
-def _search_cells(centres: DataFrame) -> DataFrame:
-    """Explode each (search_id, lat, lon, radius_km) into the grid cells of its box."""
-    lat, lon, r = F.col("lat"), F.col("lon"), F.col("radius_km")
-    dlat, dlon, covers_pole = geo.search_box(lat, r)
-    staged = centres.select(
-        "search_id", "lat", "lon", "radius_km",
-        dlat.alias("dlat"), dlon.alias("dlon"), covers_pole.alias("covers_pole"))
-    level = geo.grid_level(F.col("dlat"), F.col("dlon"))
-    staged = staged.withColumn("level", level)
-    size = geo.cell_size_deg(F.col("level"))
-    n_lon = F.pow(F.lit(2), F.col("level")).cast("long")
-    lat_lo = F.floor((F.greatest(lat - F.col("dlat"), F.lit(-90.0)) + 90.0) / size).cast("long")
-    lat_hi = F.floor((F.least(lat + F.col("dlat"), F.lit(90.0)) + 90.0) / size).cast("long")
-    all_lon = F.col("dlon").isNull() | (F.col("dlon") * 2 >= 360.0)
-    lon_lo = F.when(all_lon, F.lit(0)).otherwise(
-        F.floor((lon - F.col("dlon") + 180.0) / size)).cast("long")
-    lon_hi = F.when(all_lon, n_lon - 1).otherwise(
-        F.floor((lon + F.col("dlon") + 180.0) / size)).cast("long")
-    lon_cells = F.array_distinct(F.transform(F.sequence(lon_lo, lon_hi), lambda c: F.pmod(c, n_lon)))
-    return (staged
-            .withColumn("lat_cell", F.explode(F.sequence(lat_lo, lat_hi)))
-            .withColumn("lon_cell", F.explode(lon_cells))
-            .select("search_id", "lat", "lon", "radius_km", "level", "lat_cell", "lon_cell"))
+def _distance_km() -> F.Column:
+    return geo.rounded_km(geo.haversine_km("lat", "lon", "latitude", "longitude"))
 
 
 def radius_join(centres: DataFrame, business: DataFrame) -> DataFrame:
@@ -62,25 +32,10 @@ def radius_join(centres: DataFrame, business: DataFrame) -> DataFrame:
     ``centres`` holds (search_id, lat, lon, radius_km) with non-null values.
     Businesses without coordinates never match; negative radii match nothing.
     """
-    centres = centres.where(F.col("radius_km") >= 0)
-    cells = _search_cells(centres)
-    # The levels in use come from a fixed domain of MAX_LEVEL + 1 values, so
-    # reading them on the driver is bounded; each business is then placed
-    # in one cell per used level.
-    levels = sorted(r["level"] for r in cells.select("level").distinct().collect())
-    located = business.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()) \
-        .select("business_id", "latitude", "longitude")
-    if not levels:
-        levels = [geo.MAX_LEVEL]
-    biz_cells = located.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])))
-    biz_cells = biz_cells.select(
-        "business_id", "latitude", "longitude", "level",
-        geo.lat_cell(F.col("latitude"), F.col("level")).alias("lat_cell"),
-        geo.lon_cell(F.col("longitude"), F.col("level")).alias("lon_cell"))
-    pairs = cells.join(biz_cells, ["level", "lat_cell", "lon_cell"])
-    dist = geo.rounded_km(geo.haversine_km(F.col("lat"), F.col("lon"),
-                                           F.col("latitude"), F.col("longitude")))
-    return (pairs.select("search_id", "business_id", dist.alias("distance_km"), "radius_km")
+    placed = areas.with_areas(business)
+    touched = areas.covered_areas(centres.select("search_id", "lat", "lon", "radius_km"), placed)
+    return (touched.join(placed.select("area", "business_id", "latitude", "longitude"), "area")
+            .select("search_id", "business_id", _distance_km().alias("distance_km"), "radius_km")
             .where(F.col("distance_km") <= F.col("radius_km"))
             .drop("radius_km"))
 
@@ -169,13 +124,12 @@ def search_market(typed_searches: DataFrame, located: DataFrame, business: DataF
     when the search has a pattern; ``mode`` selects how it matches (see
     ``category_matches``).
     """
-    ratings = popularity_score(business).select("business_id", "ratings")
-    near = (radius_market(typed_searches, located, business, mode)
-            .join(ratings, "business_id")
-            .select("search_id", "business_id", "distance_km", "ratings"))
-    _, _, open_ = _split_searches(typed_searches, located)
+    placed = areas.with_areas(popularity_score(business))
+    centres, open_ = _split_searches(typed_searches, located, mode)
+    near = _within(areas.covered_areas(centres, placed), placed, mode) \
+        .select("search_id", "business_id", "distance_km", "ratings")
     anywhere = (category_market(open_, business, mode)
-                .join(ratings, "business_id")
+                .join(placed.select("business_id", "ratings"), "business_id")
                 .select("search_id", "business_id",
                         F.lit(None).cast("double").alias("distance_km"), "ratings"))
     return near.unionByName(anywhere)
@@ -187,33 +141,57 @@ def search_market(typed_searches: DataFrame, located: DataFrame, business: DataF
 # A search without a radius has every business (of its pattern) as market,
 # so listing its market costs as much as the business table per search.
 # Statistics and cohorts only need per-pattern work: searches sharing a
-# pattern share a market.  Radius searches keep their (small) pair lists.
+# pattern share a market.  Likewise an area inside several circles is summed or
+# ranked once per pattern; only areas on the edge of a circle are listed.
 
 
-def _split_searches(typed_searches: DataFrame, located: DataFrame):
+def _split_searches(typed_searches: DataFrame, located: DataFrame, mode: str) -> tuple[DataFrame, DataFrame]:
+    """Searches with a resolved circle, and those without a place or radius."""
     s = typed_searches.select("search_id", "category_pattern", "place", "radius_km")
     radial = s.where(F.col("place").isNotNull() & F.col("radius_km").isNotNull())
     open_ = s.where(F.col("place").isNull() | F.col("radius_km").isNull()) \
         .select("search_id", "category_pattern")
-    centres = (radial.join(located.where("resolved"), "search_id")
-               .select("search_id", "lat", "lon", "radius_km"))
-    return radial, centres, open_
+    centres = radial.where(pattern_is_usable(mode)).join(located.where("resolved"), "search_id") \
+        .select("search_id", "lat", "lon", "radius_km", "category_pattern")
+    return centres, open_
 
 
-def radius_market(typed_searches: DataFrame, located: DataFrame, business: DataFrame,
-                  mode: str = "regex") -> DataFrame:
-    """Market rows of radius searches only: (search_id, business_id, distance_km)."""
-    radial, centres, _ = _split_searches(typed_searches, located)
-    biz = business.select("business_id", "latitude", "longitude", "categories")
-    near = radius_join(centres, biz)
-    patterns = radial.select("search_id", "category_pattern",
-                             pattern_is_usable(mode).alias("pattern_ok"))
-    # The regex runs only for usable patterns (CASE evaluates its branch lazily).
-    matches = F.when(F.col("pattern_ok"), F.coalesce(category_matches(mode), F.lit(False)))
-    return (near.join(patterns, "search_id")
-            .join(biz.select("business_id", "categories"), "business_id")
-            .where(F.col("category_pattern").isNull() | F.coalesce(matches, F.lit(False)))
-            .select("search_id", "business_id", "distance_km"))
+def _fits(mode: str) -> F.Column:
+    return F.col("category_pattern").isNull() | F.coalesce(category_matches(mode), F.lit(False))
+
+
+def _within(touched: DataFrame, placed: DataFrame, mode: str) -> DataFrame:
+    """Businesses of the touched areas that lie in the circle and match the pattern, with ``distance_km``."""
+    return (touched.join(placed.where("area is not null"), "area")
+            .withColumn("distance_km", _distance_km())
+            .where((F.col("distance_km") <= F.col("radius_km")) & _fits(mode)))
+
+
+def _inside_once(touched: DataFrame, placed: DataFrame, mode: str) -> DataFrame:
+    """Matching businesses of every area that lies inside some circle, once per pattern."""
+    return touched.where("inside").select("area", "category_pattern").distinct() \
+        .join(placed, "area").where(_fits(mode))
+
+
+def _to_circles(touched: DataFrame, per_area: DataFrame) -> DataFrame:
+    """Attach rows per (category_pattern, area) to every search whose circle covers the area."""
+    covered = touched.where("inside").select("search_id", F.col("area").alias("_area"), F.col("category_pattern").alias("_pattern"))
+    return covered.join(per_area, (F.col("_area") == F.col("area")) & F.col("_pattern").eqNullSafe(F.col("category_pattern"))) \
+        .drop("_area", "_pattern")
+
+
+def near_sums(centres: DataFrame, placed: DataFrame, sums: list, dims: tuple[str, ...] = (), mode: str = "regex") -> DataFrame:
+    """(search_id, *dims, *sums): additive ``sums`` over the businesses of each circle.
+
+    ``centres`` holds (search_id, lat, lon, radius_km, category_pattern);
+    ``placed`` may hold several rows per business, one for each value of ``dims``.
+    """
+    touched = temporary_table(areas.covered_areas(centres, placed))
+    edge = _within(touched.where("not inside"), placed, mode).groupBy("search_id", *dims).agg(*sums)
+    whole = _inside_once(touched, placed, mode).groupBy("category_pattern", "area", *dims).agg(*sums)
+    parts = edge.unionByName(_to_circles(touched, whole).select(edge.columns))
+    names = [c for c in edge.columns if c not in ("search_id", *dims)]
+    return parts.groupBy("search_id", *dims).agg(*(F.sum(c).alias(c) for c in names))
 
 
 def _pattern_matches(open_searches: DataFrame, business: DataFrame, mode: str) -> DataFrame:
@@ -244,11 +222,9 @@ def market_stats(typed_searches: DataFrame, located: DataFrame, business: DataFr
     are answered from sums per distinct category text, added up over the
     texts their pattern matches: no search is paired with businesses.
     """
-    _, _, open_ = _split_searches(typed_searches, located)
+    centres, open_ = _split_searches(typed_searches, located, mode)
     cols = ["n", "n_open", "sum_open", "cnt_open", "sum_stars", "cnt_stars"]
-    near = (radius_market(typed_searches, located, business, mode)
-            .join(business.select("business_id", "is_open", "stars"), "business_id")
-            .groupBy("search_id").agg(*_sums()))
+    near = near_sums(centres, areas.with_areas(business), _sums(), mode=mode)
     per_text = business.groupBy("categories").agg(*_sums())
     matched = _pattern_matches(open_, business, mode)
     per_pattern = (matched.join(per_text, matched.categories.eqNullSafe(per_text.categories))
@@ -266,12 +242,10 @@ def market_stats(typed_searches: DataFrame, located: DataFrame, business: DataFr
 def market_star_bins(typed_searches: DataFrame, located: DataFrame, business: DataFrame,
                      width: float = 0.5, mode: str = "regex") -> DataFrame:
     """(search_id, bin, n): businesses per star bin, from per-text bin counts."""
-    _, _, open_ = _split_searches(typed_searches, located)
+    centres, open_ = _split_searches(typed_searches, located, mode)
     bin_ = (F.floor(F.col("stars") / width) * width).cast("double").alias("bin")
     rated = business.where(F.col("stars").isNotNull())
-    near = (radius_market(typed_searches, located, business, mode)
-            .join(rated.select("business_id", bin_), "business_id")
-            .groupBy("search_id", "bin").agg(F.count("*").alias("n")))
+    near = near_sums(centres, areas.with_areas(rated).select("*", bin_), [F.count("*").alias("n")], ("bin",), mode)
     per_text = rated.groupBy("categories", bin_).agg(F.count("*").alias("n"))
     matched = _pattern_matches(open_, business, mode)
     per_pattern = (matched.join(per_text, matched.categories.eqNullSafe(per_text.categories))
@@ -287,15 +261,17 @@ def market_trend(typed_searches: DataFrame, located: DataFrame, business: DataFr
     Reviews are summed per business and year first, and for searches without a
     radius per category text, so no review is ever paired with a search.
     """
-    _, _, open_ = _split_searches(typed_searches, located)
-    yearly = (reviews.select("review_id", "business_id", "stars", F.year("date").alias("year"))
+    centres, open_ = _split_searches(typed_searches, located, mode)
+    # The calendar year in UTC, whatever the session's time zone.
+    year = F.year(F.date_from_unix_date(F.floor(F.unix_seconds("date") / 86400).cast("int")))
+    yearly = (reviews.select("review_id", "business_id", "stars", year.alias("year"))
               .dropDuplicates(["review_id"]).where(F.col("year").isNotNull())
               .groupBy("business_id", "year")
               .agg(F.count("*").alias("n_reviews"), F.sum("stars").alias("sum_stars"),
                    F.count("stars").alias("cnt_stars"), F.lit(1).cast("long").alias("n_businesses")))
     sums = [F.sum(c).alias(c) for c in ("n_reviews", "n_businesses", "sum_stars", "cnt_stars")]
-    near = radius_market(typed_searches, located, business, mode).join(yearly, "business_id") \
-        .groupBy("search_id", "year").agg(*sums)
+    placed = areas.with_areas(business).select("business_id", "latitude", "longitude", "categories", "area")
+    near = near_sums(centres, placed.join(yearly, "business_id"), sums, ("year",), mode)
     per_text = business.select("business_id", "categories").join(yearly, "business_id") \
         .groupBy("categories", "year").agg(*sums)
     matched = _pattern_matches(open_, business, mode)
@@ -310,15 +286,19 @@ def market_cohorts(typed_searches: DataFrame, located: DataFrame, business: Data
                    k: int = 10, disjoint: bool = False, mode: str = "regex") -> DataFrame:
     """(search_id, cohort, business_id, position, ratings) for top and bottom k.
 
-    Radius searches rank their own market rows.  Searches without a radius
+    Radius searches rank the businesses at the edge of their circle and the
+    first and last few of each area inside.  Searches without a radius
     share their pattern's ranking: each distinct pattern ranks its matching
     businesses once (a limited window, partially applied before the
     shuffle), and the k rows per pattern are attached to its searches.
     """
-    _, _, open_ = _split_searches(typed_searches, located)
+    centres, open_ = _split_searches(typed_searches, located, mode)
     biz = popularity_score(business)
-    near = (radius_market(typed_searches, located, business, mode)
-            .join(biz.select("business_id", "ratings"), "business_id"))
+    placed = areas.with_areas(biz)
+    touched = temporary_table(areas.covered_areas(centres, placed))
+    edge = _within(touched.where("not inside"), placed, mode).select("search_id", "business_id", "ratings")
+    ends = cohorts.ends_of(_inside_once(touched, placed, mode), ["category_pattern", "area"], k)
+    near = edge.unionByName(_to_circles(touched, ends).select(edge.columns))
     near_members = cohorts.cohort_members(near, k, disjoint)
 
     matched = _pattern_matches(open_, business, mode)

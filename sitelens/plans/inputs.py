@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions.literals import decode_dict_literal
-from sitelens.operators import cohorts, market, searches
+from sitelens.operators import areas, cohorts, market, searches
 from sitelens.sources.tables import read_table
 from sitelens.sources.workspace import temporary_table
 
@@ -29,6 +29,12 @@ class Inputs:
         """Raw business rows with ``ratings``."""
         return market.popularity_score(self.table("business"))
 
+    @cached_property
+    def placed(self) -> DataFrame:
+        """What markets need of each business, with its area on the map."""
+        columns = ("business_id", "latitude", "longitude", "categories", "is_open", "stars", "review_count", "ratings")
+        return self.reusable(areas.with_areas(self.business.select(*columns)))
+
     @cached_property
     def business_maps(self) -> DataFrame:
         """(business_id, attributes, hours) decoded; unreadable texts give NULL maps."""
@@ -69,18 +75,18 @@ class Inputs:
 
     @cached_property
     def market(self) -> DataFrame:
-        return self.reusable(market.search_market(self.typed_searches, self.located, self.business))
+        return self.reusable(market.search_market(self.typed_searches, self.located, self.placed))
 
     @cached_property
     def members(self) -> DataFrame:
         """Top and bottom k per search, ranked per pattern for searches without a radius."""
         return self.reusable(market.market_cohorts(self.typed_searches, self.located,
-                                                   self.business, self.k))
+                                                   self.placed, self.k))
 
     @cached_property
     def stats(self) -> DataFrame:
         """Size, open/closed counts and percentages of every non-empty market."""
-        return market.market_stats(self.typed_searches, self.located, self.business)
+        return market.market_stats(self.typed_searches, self.located, self.placed)
 
     @cached_property
     def top(self) -> DataFrame:

@@ -53,7 +53,7 @@ def market_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return market.market_star_bins(inp.typed_searches, inp.located, inp.business)
+    return market.market_star_bins(inp.typed_searches, inp.located, inp.placed)
 
 
 def open_closed_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def bottom_businesses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bottom_businesses_disjoint_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    members = market.market_cohorts(inp.typed_searches, inp.located, inp.business, inp.k,
+    members = market.market_cohorts(inp.typed_searches, inp.located, inp.placed, inp.k,
                                     disjoint=True)
     return members.where(F.col("cohort") == cohorts.BOTTOM).select(
         "search_id", "business_id", F.col("position").alias("rank"), "ratings")
@@ -97,7 +97,7 @@ def cohort_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, reviewed businesses and mean stars of every market, year by year."""
     inp = Inputs(spark, data_dir)
-    return market.market_trend(inp.typed_searches, inp.located, inp.business, inp.table("reviews"))
+    return market.market_trend(inp.typed_searches, inp.located, inp.placed, inp.table("reviews"))
 
 
 def business_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.literals import decode_dict_literal
 from sitelens.functions.text import strip_unicode
-from sitelens.operators import aggregates, cohorts, market, opinions, profiles
+from sitelens.operators import aggregates, areas, cohorts, market, opinions, profiles
 from sitelens.plans.inputs import Inputs
 from sitelens.sources.workspace import data_key, output_dir, written_table
 
@@ -77,7 +77,7 @@ def market_report(spark: SparkSession, data_dir: str, out_dir: str, k: int = 10,
     """
     inp = Inputs(spark, data_dir, k)
     market_path = os.path.join(out_dir, "market")
-    market.search_market(inp.typed_searches, inp.located, inp.business) \
+    market.search_market(inp.typed_searches, inp.located, inp.placed) \
         .write.mode("overwrite").parquet(market_path)
     mkt = spark.read.parquet(market_path)
     inp.search_quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
@@ -131,7 +131,7 @@ def alternative_report(spark: SparkSession, data_dir: str, out_dir: str, k: int
     else:
         batch = saved.where(F.col("batch_id") == batch_id)
     written_table(inp.search_quarantine, os.path.join(out_dir, "quarantine"))
-    members = written_table(market.market_cohorts(inp.typed_searches, inp.located, inp.business, k, disjoint=True),
+    members = written_table(market.market_cohorts(inp.typed_searches, inp.located, inp.placed, k, disjoint=True),
                             os.path.join(out_dir, "cohorts"), by=("cohort",))
     written_table(profiles.common_attributes(profiles.attribute_pair_counts(members, inp.maps_of(members))),
                   os.path.join(out_dir, "common_attributes"))
@@ -161,30 +161,23 @@ def score_all_sites(business: DataFrame, radius_km: float = SITE_RADIUS_KM) -> D
     """Every business as a candidate site for its first category label.
 
     The market of a site is every business within ``radius_km`` (rounded
-    haversine) whose categories contain the label, ignoring case.  Pairs
-    come from the grid radius join and are aggregated straight away, so
-    they are never shuffled.
+    haversine) whose categories contain the label, ignoring case.  Areas
+    inside a circle are summed once per label, so work grows with the
+    number of sites and not with the number of pairs in a city.
     """
-    b = market.popularity_score(business)
+    b = areas.with_areas(market.popularity_score(business))
     label = strip_unicode(F.substring_index(F.col("categories"), ",", 1))
-    sites = (b.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-                     & F.col("categories").isNotNull())
-             .select(F.col("business_id").alias("site_id"), label.alias("label"),
-                     F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-             .where(F.col("label") != ""))
-    centres = sites.select(F.col("site_id").alias("search_id"), "lat", "lon",
-                           F.lit(radius_km).alias("radius_km"))
-    pairs = market.radius_join(centres, b).withColumnRenamed("search_id", "site_id")
-    cand = b.select("business_id", F.lower("categories").alias("cats"), "is_open", "stars", "ratings")
-    return (pairs.join(sites.select("site_id", "label"), "site_id")
-            .join(cand, "business_id")
-            .where(F.col("cats").contains(F.lower("label")))
-            .groupBy("site_id", "label")
-            .agg(F.count("*").alias("market_size"),
-                 (F.avg("is_open") * 100).alias("open_pct"),
-                 (F.avg("stars") * 100 / 5).alias("stars_pct"),
-                 F.avg("ratings").alias("mean_ratings"))
-            .withColumnRenamed("site_id", "business_id"))
+    sites = b.where("area is not null").select(
+        F.col("business_id").alias("search_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+        F.lit(radius_km).alias("radius_km"), label.alias("category_pattern")).where(F.col("category_pattern") != "")
+    parts = [F.count("*").alias("n"), *(F.sum(c).alias(f"sum_{c}") for c in ("is_open", "stars", "ratings")),
+             *(F.count(c).alias(f"n_{c}") for c in ("is_open", "stars", "ratings"))]
+    mean = lambda c: F.try_divide(F.col(f"sum_{c}").cast("double"), F.col(f"n_{c}"))
+    return market.near_sums(sites, b, parts, mode="literal") \
+        .join(sites.select("search_id", F.col("category_pattern").alias("label")), "search_id").select(
+            F.col("search_id").alias("business_id"), "label", F.col("n").alias("market_size"),
+            (mean("is_open") * 100).alias("open_pct"), (mean("stars") * 100 / 5).alias("stars_pct"),
+            mean("ratings").alias("mean_ratings"))
 
 
 def score_all_sites_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sitelens import schemas
-from sitelens.operators import market, searches
+from sitelens.operators import areas, market, searches
 from sitelens.plans.report_jobs import batch_positive_share, report_summary
-from sitelens.sources.workspace import shared_dir
+from sitelens.sources.workspace import shared_dir, temporary_table
 
 
 def search_stream(spark: SparkSession, source_dir: str, file_glob: str = "searches*.parquet",
@@ -31,7 +31,7 @@ def start_search_reports(posts: DataFrame, business: DataFrame, gazetteer: DataF
     written to its own batch folder (overwritten on replay).
     """
     shared_dir(posts.sparkSession)
-    biz = market.popularity_score(business)
+    biz = temporary_table(areas.with_areas(market.popularity_score(business)))
     positive = batch_positive_share(saved_opinions, batch_id)
 
     def write_batch(batch: DataFrame, micro_batch_id: int) -> None:
