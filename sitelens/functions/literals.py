@@ -1,23 +1,30 @@
-"""Decoding of Python dict-literal texts into Spark maps, JVM-side.
+"""Decoding of Python dict-literal texts into Spark maps.
 
 Listing exports store ``attributes`` and ``hours`` as Python dict literals,
-e.g. ``{'WiFi': "u'free'", 'Open': True}``.  The grammar accepted here is the
-one such exports use: string keys, and values that are string literals
-(single or double quoted, optional ``u``/``r`` prefix), ``None``, ``True``,
-``False``, plain numbers, or dicts, lists and tuples of those, kept as their text.  A string value keeps its content without the
-outer quotes, so ``"u'free'"`` decodes to ``u'free'`` and stays different
-from ``'free'``; bare words decode to their own text.  Later repeats of a key
-win, as in a Python dict.
+e.g. ``{'WiFi': "u'free'", 'Open': True}``.  A string value keeps its content
+without the outer quotes, so ``"u'free'"`` decodes to ``u'free'`` and stays
+different from ``'free'``; every other value is kept as its text.  Later repeats
+of a key win, as in a Python dict.
+
+Plain texts (strings without escapes, ``None``, ``True``, ``False`` and decimal
+numbers) are read by Spark itself.  The few others, nested to any depth or
+written in another way that Python reads, go to Python's own parser in Arrow
+batches; for plain texts that call gets NULL and costs next to nothing.
 """
 
 from __future__ import annotations
 
+import ast
+import re
+import warnings
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Bare values that hold other values are read down to this depth.
+# JSON members that hold other values are read down to this depth.
 MAX_DEPTH = 12
 
 
@@ -37,17 +44,15 @@ def _object(key: str, value: str, comma: str) -> str:
     return rf"^\s*+\{{\s*+(?:{key}\s*+:\s*+{value}\s*+(?:{comma}|(?=\}})))*+\}}\s*+$"
 
 
-# One string literal: optional u/r prefix, then a quoted body where a
-# backslash escapes the next character.  A raw newline ends the literal.
-_STRING = r"""(?:[uUrR]?+(?:'[^'\\\n]*+(?:\\.[^'\\\n]*+)*+'|"[^"\\\n]*+(?:\\.[^"\\\n]*+)*+"))"""
-# A bare value: None, True, False or a decimal number.
-_BARE = r"(?:None|True|False|[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)"
-_VALUE = _nested(f"(?:{_STRING}|{_BARE})")
+# A string literal without escapes, and a bare value.
+_STRING = r"""(?:[uUrR]?+(?:'[^'\\\n\r\x00]*+'|"[^"\\\n\r\x00]*+"))"""
+_BARE = r"(?:None|True|False|-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+)"
+_GAP = r"[ \t\n\f\r]*+"
 
-# Whole text must be one dict literal (optional trailing comma).
-DICT_LITERAL = _object(_STRING, _VALUE, r",\s*+")
+#: Texts that need no Python: one dict of strings and bare values.
+PLAIN_DICT = rf"^[ \t]*+\{{{_GAP}(?:{_STRING}{_GAP}:{_GAP}(?:{_STRING}|{_BARE}){_GAP}(?:,{_GAP}|(?=\}})))*+\}}[ \t]*+$"
 # The same pair with the key and the value captured, for extraction.
-PAIR_CAPTURE = rf"({_STRING})\s*+:\s*+({_VALUE})"
+PAIR_CAPTURE = rf"({_STRING}){_GAP}:{_GAP}({_STRING}|{_BARE})"
 
 _STRING_BODY = r"""(?s)^[uUrR]?['"](.*)['"]$"""
 
@@ -65,11 +70,6 @@ _SHORT_ESCAPES = {"n": "\n", "t": "\t", "r": "\r", "b": "\b", "f": "\f", "a": "\
                   "'": "'", '"': '"', "\\": "\\"}
 
 
-def is_dict_literal(text: Column) -> Column:
-    """True when the text reads as a dict literal; NULL text counts as readable."""
-    return F.when(text.isNull(), F.lit(True)).otherwise(text.rlike(DICT_LITERAL))
-
-
 def _unescape(body: Column, more: dict[str, str] | None = None) -> Column:
     """Undo the backslash escapes of a string body; unknown ones and lone surrogates stay as they are."""
     short = F.create_map(*(F.lit(x) for pair in {**_SHORT_ESCAPES, **(more or {})}.items() for x in pair))
@@ -95,13 +95,7 @@ def literal_text(token: Column) -> Column:
     Tokens come from ``PAIR_CAPTURE``, so a token whose first or second
     character is a quote is a string literal.
     """
-    body = F.regexp_extract(token, _STRING_BODY, 1)
-    is_string = token.rlike("""^[uUrR]?['"]""")
-    is_raw = token.rlike("^[rR]")
-    return (F.when(~is_string, token)
-            .when(is_raw, body)
-            .when(F.contains(body, F.lit("\\")), _unescape(body))
-            .otherwise(body))
+    return F.when(token.rlike("""^[uUrR]?['"]"""), F.regexp_extract(token, _STRING_BODY, 1)).otherwise(token)
 
 
 def _fold(text: Column, pair: str, key: Callable[[Column], Column], value: Callable[[Column], Column]) -> Column:
@@ -114,9 +108,45 @@ def _fold(text: Column, pair: str, key: Callable[[Column], Column], value: Calla
                                     F.create_map(key(e.getField("k")), value(e.getField("v")))))
 
 
+def read_dict_literal(text: str) -> dict[str, str] | None:
+    """The pairs of a text that Python reads as a dict literal, else None."""
+    text = text.lstrip(" \t")
+    try:
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore")
+            tree = ast.parse(text, mode="eval").body
+            ast.literal_eval(tree)
+    except (SyntaxError, ValueError, TypeError, MemoryError, RecursionError):
+        return None
+    if not isinstance(tree, ast.Dict):
+        return None
+    source = text.encode()
+    lines = [0, *(m.end() for m in re.finditer(rb"\r\n|\r|\n", source))]
+
+    def content(node: ast.expr) -> str:
+        if isinstance(node, ast.Constant) and isinstance(node.value, str):
+            # Escaped halves of a character become one; a lone half is no text.
+            return node.value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+        return source[lines[node.lineno - 1] + node.col_offset:lines[node.end_lineno - 1] + node.end_col_offset].decode()
+
+    return {content(k): content(v) for k, v in zip(tree.keys, tree.values)}
+
+
+@F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
+def _read_by_python(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: None if t is None else read_dict_literal(t)).astype(object)
+
+
 def decode_dict_literal(text: Column) -> Column:
     """``map<string,string>`` of a dict-literal text; NULL when NULL or unreadable."""
-    return F.when(text.rlike(DICT_LITERAL), _fold(text, PAIR_CAPTURE, literal_text, literal_text))
+    plain = text.rlike(PLAIN_DICT)
+    return F.when(plain, _fold(text, PAIR_CAPTURE, literal_text, literal_text)).otherwise(_read_by_python(F.when(~plain, text)))
+
+
+def is_dict_literal(text: Column) -> Column:
+    """True when the text reads as a dict literal; NULL text counts as readable."""
+    plain = text.rlike(PLAIN_DICT)
+    return text.isNull() | plain | _read_by_python(F.when(~plain, text)).isNotNull()
 
 
 def _json_text(token: Column) -> Column:

@@ -9,12 +9,12 @@ from sitelens.functions import hours as H
 from sitelens.functions.numeric import round_half_even
 
 
-def opening_hours(business: DataFrame) -> DataFrame:
+def opening_hours(business: DataFrame, hyphen_needed: bool = True) -> DataFrame:
     """(business_id, day, open_hour, close_hour) for each day in the hours map."""
     return (business.select("business_id", F.explode("hours").alias("day", "span"))
             .select("business_id", "day",
                     H.open_hour(F.col("span")).alias("open_hour"),
-                    H.close_hour(F.col("span")).alias("close_hour")))
+                    H.close_hour(F.col("span"), hyphen_needed).alias("close_hour")))
 
 
 def weekday_frame(searches: DataFrame) -> DataFrame:

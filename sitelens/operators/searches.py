@@ -130,31 +130,34 @@ def validate_categories(searches: DataFrame, category_terms: DataFrame) -> DataF
                     F.col("t.term").alias("matched_term")))
 
 
-def _substrings(text: F.Column) -> F.Column:
-    """Every non-empty substring of a text (distinct)."""
-    n = F.length(text)
-    return F.array_distinct(F.flatten(F.transform(
-        F.sequence(F.lit(1), n),
-        lambda i: F.transform(F.sequence(i, n), lambda j: F.substring(text, i, j - i + 1)))))
+def _suffix_heads(text: F.Column) -> F.Column:
+    """The first three characters of every suffix of a text (distinct)."""
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.substring(text, i, F.lit(3))))
 
 
 def suggest_terms(searches: DataFrame, category_terms: DataFrame, cities: DataFrame) -> DataFrame:
     """Autocomplete suggestions: (search_id, field, suggestion).
 
     Typed text (untrimmed, at least one character) matches a candidate when
-    it occurs case-insensitively anywhere in it.  Each candidate is indexed
-    by all its lower-cased substrings, so matching is an equi-join on the
-    typed text rather than a comparison of every search with every term.
+    it occurs case-insensitively anywhere in it, that is, when one of the
+    candidate's suffixes begins with it.  Each candidate is indexed by the
+    first three characters of its suffixes, at most one entry per character;
+    typed text looks up the heads that begin like it, and the candidates
+    found are compared in full.
     """
     vocab = (category_terms.select(F.lit("category").alias("field"), F.col("term").alias("suggestion"))
              .unionByName(cities.select(F.lit("address").alias("field"), F.col("city").alias("suggestion")))
              .where(F.col("suggestion").isNotNull())
              .distinct())
-    index = vocab.select("field", "suggestion",
-                         F.explode(_substrings(F.lower("suggestion"))).alias("typed_key"))
+    vocab = vocab.withColumn("folded", F.lower("suggestion")).where(F.length("folded") > 0)
+    index = vocab.select("field", "suggestion", "folded", F.explode(_suffix_heads(F.col("folded"))).alias("head"))
+    starts = index.select("field", "head").distinct().select(
+        "field", "head", F.explode(F.transform(F.sequence(F.lit(1), F.length("head")), lambda n: F.substring("head", F.lit(1), n)))
+        .alias("start"))
     typed = searches.select("search_id", F.inline(F.array(
         F.struct(F.lit("category").alias("field"), F.col("category").alias("typed")),
         F.struct(F.lit("address").alias("field"), F.col("address").alias("typed")))))
-    typed = typed.where(F.col("typed").isNotNull() & (F.length("typed") >= 1)) \
-        .select("search_id", "field", F.lower("typed").alias("typed_key"))
-    return typed.join(index, ["field", "typed_key"]).select("search_id", "field", "suggestion").distinct()
+    typed = typed.where(F.length("typed") >= 1).select("search_id", "field", F.lower("typed").alias("typed"))
+    return (typed.withColumn("start", F.substring("typed", 1, 3)).join(starts, ["field", "start"])
+            .join(index, ["field", "head"]).where(F.contains("folded", "typed"))
+            .select("search_id", "field", "suggestion").distinct())

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitelens.operators.business_stats import city_vocabulary
 from sitelens.plans.inputs import Inputs
 from sitelens.sources import loaders, opinion_files
-from sitelens.sources.workspace import data_key, output_dir
+from sitelens.sources.workspace import data_key, output_dir, run_dir
 
 
 def load_business_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -52,11 +52,11 @@ def load_tips_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
 
 
 def load_business_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_business_tables(spark, data_dir, output_dir(spark, "load_business", data_key(data_dir)))
+    return load_business_tables(spark, data_dir, run_dir(spark, "load_business", data_dir))
 
 
 def load_searches_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_searches_tables(spark, data_dir, output_dir(spark, "load_searches", data_key(data_dir)))
+    return load_searches_tables(spark, data_dir, run_dir(spark, "load_searches", data_dir))
 
 
 def load_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,25 +64,25 @@ def load_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_tips_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_tips_tables(spark, data_dir, output_dir(spark, "load_tips", data_key(data_dir)))
+    return load_tips_tables(spark, data_dir, run_dir(spark, "load_tips", data_dir))
 
 
 def write_opinions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every opinion row into per-batch, per-cohort files and read them back."""
-    path = output_dir(spark, "opinion_files", data_key(data_dir))
+    path = run_dir(spark, "opinion_files", data_dir)
     opinion_files.write_opinions(Inputs(spark, data_dir).table("saved_opinions"), path)
     return opinion_files.read_opinions_typed(spark, path)
 
 
 def read_saved_opinions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read opinion files as saved by a mining run, bound by header name."""
-    path = output_dir(spark, "saved_opinion_files", data_key(data_dir))
+    path = run_dir(spark, "saved_opinion_files", data_dir)
     opinion_files.write_opinions(Inputs(spark, data_dir).table("saved_opinions"), path)
     return opinion_files.read_opinions_typed(spark, path)
 
 
 def city_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the city list offered to users (JSON lines) and return it."""
-    path = output_dir(spark, "city_vocabulary", data_key(data_dir))
+    path = run_dir(spark, "city_vocabulary", data_dir)
     city_vocabulary(Inputs(spark, data_dir).table("business")).write.mode("overwrite").json(path)
     return spark.read.schema("city string, n bigint").json(path)

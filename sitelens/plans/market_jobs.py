@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from sitelens.operators import cohorts, market, profiles, searches
 from sitelens.operators.business_stats import city_vocabulary
 from sitelens.plans.inputs import Inputs
 from sitelens.sources import loaders
-from sitelens.sources.workspace import data_key, output_dir, written_table
+from sitelens.sources.workspace import run_dir, written_table
 
 
 def popularity_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def cohort_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market by cohort, written for the report."""
     inp = Inputs(spark, data_dir)
     return written_table(cohorts.profile_of(inp.market, inp.members),
-                         output_dir(spark, "cohort_profile", data_key(data_dir)))
+                         run_dir(spark, "cohort_profile", data_dir))
 
 
 def market_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +114,7 @@ def parse_opening_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typical_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return profiles.typical_hours(inp.top, profiles.opening_hours(inp.member_maps),
+    return profiles.typical_hours(inp.top, profiles.opening_hours(inp.member_maps, hyphen_needed=False),
                                   inp.searches_with_market)
 
 
@@ -131,7 +133,7 @@ def decode_business_maps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     beside them as ``unreadable_map_counts``."""
     inp = Inputs(spark, data_dir)
     loaders.unreadable_map_counts(inp.table("business")).write.mode("overwrite").parquet(
-        output_dir(spark, "decode_business_maps", data_key(data_dir), "unreadable_map_counts"))
+        os.path.join(run_dir(spark, "decode_business_maps", data_dir), "unreadable_map_counts"))
     maps = inp.business_maps
     return maps.select("business_id", F.inline(F.array(
         F.struct(F.lit("attributes").alias("field"), F.col("attributes").alias("m")),

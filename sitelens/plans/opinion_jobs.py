@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.functions.text import clean_sentence
 from sitelens.operators import opinions as op
 from sitelens.plans.inputs import Inputs
-from sitelens.sources.workspace import data_key, output_dir, written_table
+from sitelens.sources.workspace import run_dir, written_table
 
 
 def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +71,6 @@ def clean_sentence_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword table of every saved file; the positive share of every run is written beside it."""
     saved = _saved(spark, data_dir)
-    folder = (spark, "review_insights", data_key(data_dir))
-    written_table(op.positive_share(saved), output_dir(*folder, "positive_share"))
-    return written_table(op.review_insights(saved), output_dir(*folder, "keywords"), by=("batch_id", "cohort"))
+    folder = run_dir(spark, "review_insights", data_dir)
+    written_table(op.positive_share(saved), os.path.join(folder, "positive_share"))
+    return written_table(op.review_insights(saved), os.path.join(folder, "keywords"), by=("batch_id", "cohort"))

@@ -128,24 +128,25 @@ def _decoded_maps_cte(field: str) -> str:
 ATTRIBUTES_CTE = _decoded_maps_cte("attributes")
 HOURS_CTE = _decoded_maps_cte("hours")
 
-HOURS_PARSED_CTE = r"""
+
+def _hours_parsed_cte(closes: str) -> str:
+    """Hours per business and day; ``closes`` says which spans have a closing part."""
+    part = """substr(value, strpos(value, '-') + 1,
+                       greatest(length(value) - strpos(reverse(value), ':') - strpos(value, '-'), 0))"""
+    number = r"'\s*[+-]?[0-9]+\s*'"
+    return f"""
 hours_parsed AS (
   SELECT business_id, key AS day,
-         CASE WHEN regexp_full_match(split_part(value, ':', 1), '\s*[+-]?[0-9]+\s*')
+         CASE WHEN regexp_full_match(split_part(value, ':', 1), {number})
               THEN CAST(trim(split_part(value, ':', 1)) AS INTEGER) END AS open_hour,
-         CASE WHEN regexp_full_match(
-                substr(value, strpos(value, '-') + 1,
-                       greatest(CASE WHEN strpos(reverse(value), ':') > 0
-                                     THEN length(value) - strpos(reverse(value), ':')
-                                     ELSE length(value) - 1 END - strpos(value, '-'), 0)),
-                '\s*[+-]?[0-9]+\s*')
-              THEN CAST(trim(substr(value, strpos(value, '-') + 1,
-                       greatest(CASE WHEN strpos(reverse(value), ':') > 0
-                                     THEN length(value) - strpos(reverse(value), ':')
-                                     ELSE length(value) - 1 END - strpos(value, '-'), 0))) AS INTEGER)
-         END AS close_hour
+         CASE WHEN {closes} AND regexp_full_match({part}, {number})
+              THEN CAST(trim({part}) AS INTEGER) END AS close_hour
   FROM hours_map)"""
 
+
+HOURS_PARSED_CTE = _hours_parsed_cte("contains(value, ':') AND contains(value, '-')")
+TYPICAL_PARSED_CTE = _hours_parsed_cte("contains(value, ':')")
+
 # ---------------------------------------------------------------------------
 # listing-wide
 
@@ -494,7 +495,7 @@ SELECT business_id, 'hours' AS field, key, value FROM hours_map"""
 PARSE_OPENING_HOURS_SQL = f"WITH {HOURS_CTE},{HOURS_PARSED_CTE} SELECT * FROM hours_parsed"
 
 TYPICAL_HOURS_SQL = f"""
-{COHORTS_WITH},{HOURS_CTE},{HOURS_PARSED_CTE},
+{COHORTS_WITH},{HOURS_CTE},{TYPICAL_PARSED_CTE},
 agg AS (
   SELECT t.search_id, h.day, avg(NULLIF(h.open_hour, 0)) AS o, avg(NULLIF(h.close_hour, 0)) AS c
   FROM members t JOIN hours_parsed h USING (business_id) WHERE t.cohort = 'top' GROUP BY ALL),

@@ -11,7 +11,7 @@ from sitelens.functions.literals import decode_dict_literal
 from sitelens.functions.text import strip_unicode
 from sitelens.operators import aggregates, areas, cohorts, market, opinions, profiles
 from sitelens.plans.inputs import Inputs
-from sitelens.sources.workspace import data_key, output_dir, written_table
+from sitelens.sources.workspace import run_dir, written_table
 
 SITE_RADIUS_KM = 5.0
 
@@ -96,7 +96,7 @@ def market_report(spark: SparkSession, data_dir: str, out_dir: str, k: int = 10,
                    .select("business_id",
                            decode_dict_literal(F.col("attributes")).alias("attributes"),
                            decode_dict_literal(F.col("hours")).alias("hours")))
-    profiles.typical_hours(top, profiles.opening_hours(member_maps),
+    profiles.typical_hours(top, profiles.opening_hours(member_maps, hyphen_needed=False),
                            mkt.select("search_id").distinct()) \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "typical_hours"))
     profiles.common_attributes(profiles.attribute_pair_counts(members, member_maps)) \
@@ -113,7 +113,7 @@ def market_report(spark: SparkSession, data_dir: str, out_dir: str, k: int = 10,
 
 
 def market_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market_report(spark, data_dir, output_dir(spark, "market_report", data_key(data_dir)))
+    return market_report(spark, data_dir, run_dir(spark, "market_report", data_dir))
 
 
 def alternative_report(spark: SparkSession, data_dir: str, out_dir: str, k: int = 10,
@@ -154,7 +154,7 @@ def alternative_report(spark: SparkSession, data_dir: str, out_dir: str, k: int
 
 
 def alternative_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alternative_report(spark, data_dir, output_dir(spark, "alternative_report", data_key(data_dir)))
+    return alternative_report(spark, data_dir, run_dir(spark, "alternative_report", data_dir))
 
 
 def score_all_sites(business: DataFrame, radius_km: float = SITE_RADIUS_KM) -> DataFrame:

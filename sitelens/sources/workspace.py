@@ -12,6 +12,7 @@ import hashlib
 import os
 import re
 import uuid
+from datetime import datetime, timezone
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,15 @@ def data_key(data_dir: str) -> str:
     return hashlib.sha1(name.encode()).hexdigest()[:12]
 
 
+def run_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A new folder for one run of a job, named by its time in UTC.
+
+    No run touches the tables of another, so earlier results stay readable.
+    """
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return output_dir(spark, job, data_key(data_dir), f"run={started}-{uuid.uuid4().hex[:8]}")
+
+
 def written_table(df: DataFrame, path: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Write a job's table, one folder per value of the ``by`` columns, and read it back."""
     df.write.mode("overwrite").partitionBy(*by).parquet(path)

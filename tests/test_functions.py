@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,13 +49,39 @@ def test_casefold_and_strip(spark):
 
 @pytest.mark.parametrize("span, expected", [("8:30-17:45", (8, 17)), ("0:0-0:0", (0, 0)),
                                             ("17:0-2:0", (17, 2)), ("x-y", (None, None)),
-                                            ("9:0", (9, 9))])
+                                            ("9:0", (9, None)), ("9-17", (None, None)), ("9:0-17", (9, None))])
 def test_opening_hours(spark, span, expected):
     df = spark.createDataFrame([(span,)], "x string")
     r = df.select(hours.open_hour(F.col("x")), hours.close_hour(F.col("x"))).first()
     assert tuple(r) == expected
 
 
+def test_a_span_without_hyphen_may_close_where_it_starts(spark):
+    df = spark.createDataFrame([("9:0",), ("8:30-17:45",), ("9-17",), ("9",)], "x string")
+    assert [r[0] for r in df.select(hours.close_hour(F.col("x"), hyphen_needed=False)).collect()] == [9, 17, None, None]
+
+
+def test_dict_literals_are_read_as_python_reads_them(spark):
+    deep = "[" * 60 + "]" * 60
+    rows = [("{'a': 'b' 'c'}", {"a": "bc"}), ("{1: 'x'}", {"1": "x"}), ("{'a': 0x10}", {"a": "0x10"}), ("{'a': b'x'}", {"a": "b'x'"}),
+            ("{'a': 1_000}", {"a": "1_000"}), ("{'a': " + deep + "}", {"a": deep}), ("{'a': [1, 2}}", None), ("{'a': (1: 2)}", None),
+            ("{'a': 007}", None), ("{'é':\n {'b':\n 'ü'}, 'c': 'd'}", {"é": "{'b':\n 'ü'}", "c": "d"}), ("{'a', 'b'}", None),
+            ("['a']", None), ("{[1]: 2}", None), ("", None), (r"{'a': '\ud83d\ude00\ud800'}", {"a": "\U0001f600\ufffd"}), ("{'a': x}", None)]
+    df = spark.createDataFrame([(r[0],) for r in rows], "x string").coalesce(1)
+    got = df.select(literals.decode_dict_literal(F.col("x")), literals.is_dict_literal(F.col("x"))).collect()
+    assert [tuple(r) for r in got] == [(r[1], r[1] is not None) for r in rows]
+
+
+def test_plain_dict_literals_equal_what_python_reads(spark):
+    r = random.Random(2)
+    parts = ["{", "}", "'a'", '"b"', "u'c'", "R'd'", ":", ":", ",", ",", " ", "\t", "\n", "\x0b", "1", "0", "01", "-2.5", "3.", "None", "True", "'", "\r"]
+    texts = {"".join(["{", *(r.choice(["'a'", "u'b'", "'a\rb'"]) + r.choice([":", ": "]) + r.choice(parts) + r.choice([", ", ",", ""])
+                            for _ in range(r.randint(0, 3))), "}", r.choice(["", " ", "\n"])]) for _ in range(3000)}
+    df = spark.createDataFrame([(t,) for t in sorted(texts)], "x string")
+    rows = df.where(F.col("x").rlike(literals.PLAIN_DICT)).select("x", literals.decode_dict_literal(F.col("x"))).collect()
+    assert len(rows) > 100 and all(m == literals.read_dict_literal(t) for t, m in rows)
+
+
 def test_dict_literal_decoding(spark):
     rows = [
         ("""{'WiFi': "u'free'", 'Open': True, 'Bad': None, 'P': "{'lot': True}"}""",

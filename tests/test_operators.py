@@ -225,3 +225,16 @@ def test_per_pattern_summaries_equal_pair_based(spark):
         assert g[:4] == w[:4]
         for a, b in zip(g[4:], w[4:]):
             assert (a is None and b is None) or abs(a - b) < 1e-9
+
+
+def test_suggestions_come_from_an_index_of_suffixes(spark):
+    long = "".join(chr(97 + (k * k) % 23) for k in range(1000))
+    cities = ["Rome", "ROMFORD", "Chrome Hill", "İzmir", "a", "", None, long]
+    typed = ["rom", "R", "ome", "hill", " ", "e h", "", None, "romeo", "zm", long[500:], long[3:5].upper(), "a"]
+    searches_df = spark.createDataFrame([(k, None, t) for k, t in enumerate(typed)], "search_id long, category string, address string")
+    cities_df = spark.createDataFrame([(c,) for c in cities], "city string")
+    terms = spark.createDataFrame([], "term string, position int")
+    got = {(r["search_id"], r["suggestion"]) for r in searches.suggest_terms(searches_df, terms, cities_df).collect()}
+    assert got == {(k, c) for k, t in enumerate(typed) for c in cities if t and c and t.lower() in c.lower()}
+    heads = cities_df.select(F.explode(searches._suffix_heads(F.lower("city"))))
+    assert heads.where(F.length("col") > 0).count() <= sum(len(c or "") for c in cities) + 2
