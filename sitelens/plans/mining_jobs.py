@@ -46,7 +46,7 @@ class Mining:
 
     @cached_property
     def sentences(self) -> DataFrame:
-        return tm.split_sentences(self.documents)
+        return _sentences_of(self.documents)
 
     @cached_property
     def annotated(self) -> DataFrame:
@@ -75,6 +75,11 @@ def _corpus_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.feedback_documents(inp.table("reviews"), inp.table("tips"))
 
 
+def _sentences_of(documents: DataFrame) -> DataFrame:
+    """Sentences, with abbreviations as these documents use them."""
+    return tm.split_sentences(documents, tm.find_abbreviations(documents))
+
+
 def cohort_feedback_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return tm.cohort_feedback(inp.members, inp.table("reviews"), inp.table("tips"))
@@ -82,23 +87,23 @@ def cohort_feedback_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_sentences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _corpus_documents(spark, data_dir)
-    return (tm.split_sentences(docs)
+    return (_sentences_of(docs)
             .join(docs.select("doc_key", "source", "doc_id", "copies"), "doc_key"))
 
 
 def tokenize_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tm.tokenize(tm.split_sentences(_corpus_documents(spark, data_dir)))
+    return tm.tokenize(_sentences_of(_corpus_documents(spark, data_dir)))
 
 
 def annotate_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    toks = tm.tokenize(tm.split_sentences(_corpus_documents(spark, data_dir)))
+    toks = tm.tokenize(_sentences_of(_corpus_documents(spark, data_dir)))
     return tm.annotate_tokens(toks, inp.table("word_lexicon"))
 
 
 def sentence_sentiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    sents = tm.split_sentences(_corpus_documents(spark, data_dir))
+    sents = _sentences_of(_corpus_documents(spark, data_dir))
     annotated = tm.annotate_tokens(tm.tokenize(sents), inp.table("word_lexicon"))
     return tm.sentence_sentiment(annotated, sents)
 

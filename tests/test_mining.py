@@ -107,3 +107,20 @@ def test_feature_mentions_brute_force(mined):
     got_set = set(zip(got.search_id, got.cohort, got.doc_key, got.sent_idx, got.tok_idx, got.feature))
     assert len(got) == len(got_set)
     assert got_set == expected
+
+
+def test_sentences_go_on_after_abbreviations_of_the_corpus(spark):
+    # Invented reviews; nothing but their own use tells that Dr and e.g are abbreviations.
+    texts = [f"We saw Dr. Smith today. He fixed it, e.g. my knee. It was ok. Then we left. We paid {k} euros." for k in range(30)]
+    texts += ["today we left with my knee, then it was paid in euros"] * 3
+    texts += ["Ask for Dr. Jones!\nThe end came with the Dr.\nNice.", None, "", "...", "No period"]
+    docs = spark.createDataFrame([(f"d{k}", "b", t) for k, t in enumerate(texts)], "doc_key string, business_id string, text string")
+    found = tm.find_abbreviations(docs)
+    assert found == ["dr", "e.g"]
+    got = {}
+    for r in tm.split_sentences(docs, found).orderBy("doc_key", "sent_idx").collect():
+        got.setdefault(r["doc_key"], []).append(r["sentence"])
+    # "ok" never lacks its period either, but what follows it starts a sentence.
+    assert got["d0"] == ["We saw Dr. Smith today.", "He fixed it, e.g. my knee.", "It was ok.", "Then we left.", "We paid 0 euros."]
+    assert got["d33"] == ["Ask for Dr. Jones!", "The end came with the Dr.", "Nice."]
+    assert tm.find_abbreviations(docs.limit(0)) == []
