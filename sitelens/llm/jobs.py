@@ -47,9 +47,15 @@ def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """Texts in sequences of 2048 tokens."""
+    marks = packing.added_tokens(byte_pairs.vocabulary_path())
+    return packing.pack_examples(docs, packing.vocabulary_path(), END_ID, marks=marks)
+
+
 def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document in sequences of 2048 tokens."""
-    return packing.pack_examples(read_corpus(spark, data_dir), packing.vocabulary_path(), END_ID).select(
+    return pack_texts(read_corpus(spark, data_dir)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -19,6 +19,7 @@ repeated rows are packed once each; an empty table gives an empty table.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -56,9 +57,11 @@ class _KnownWords(dict):
         return ids
 
 
-def text_encoder(vocabulary: str) -> Callable[[str], bytes]:
+def text_encoder(vocabulary: str, marks: dict[str, int] | None = None) -> Callable[[str], bytes]:
     """A function from a text to its token ids, little-endian unsigned 32-bit.
 
+    ``marks`` are texts, such as an end mark, that are one token each wherever they occur.
+
     ``vocabulary`` is a rank file (one base64 token and its id per line).  The
     vocabulary never merges across a space that starts a word, so such pieces
     are encoded one by one.
@@ -70,11 +73,19 @@ def text_encoder(vocabulary: str) -> Callable[[str], bytes]:
     known = _KnownWords(tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks,
                                           special_tokens={}).encode_ordinary)
 
+    marks = {mark: array("I", [i]).tobytes() for mark, i in (marks or {}).items()}
+    cut = re.compile("(" + "|".join(map(re.escape, sorted(marks, key=len, reverse=True))) + ")").split
+
     def encode(text: str) -> bytes:
         words = _WORD_START.split(text) if _ODD_SPACE.search(text) else text.split(" ")
         return known[words[0]] + b"".join([known[" " + w] for w in words[1:]]) if text else b""
 
-    return encode
+    def encode_marked(text: str) -> bytes:
+        if not any(mark in text for mark in marks):
+            return encode(text)
+        return b"".join(marks[part] if k % 2 else encode(part) for k, part in enumerate(cut(text)))
+
+    return encode_marked
 
 
 class Packer:
@@ -151,11 +162,12 @@ class Packer:
 
 def pack_examples(docs: DataFrame, vocabulary: str, end_id: int, max_tokens: int = 2048, max_segments: int = 1024,
                   max_loss_tokens: int | None = None, id_col: str = "doc_id", text_col: str = "text",
-                  prompt_col: str | None = None) -> DataFrame:
+                  prompt_col: str | None = None, marks: dict[str, int] | None = None) -> DataFrame:
     """One row per piece: where it comes from, its ``ids`` and where it lies.
 
     ``prompt_col`` may name a text that comes before the example's own and
-    bears no loss, as the prompt of an instruction example.
+    bears no loss, as the prompt of an instruction example.  ``marks`` are texts
+    that the vocabulary takes as one token each.
     """
     limits = (max_tokens, max_segments, max_loss_tokens or max_tokens)
     end = array("I", [end_id]).tobytes()
@@ -163,7 +175,7 @@ def pack_examples(docs: DataFrame, vocabulary: str, end_id: int, max_tokens: int
     schema = pa.schema([(n, pa.binary() if n == "ids" else pa.int64()) for n in names])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(vocabulary)
+        encode = text_encoder(vocabulary, marks)
         packer = Packer(limits, TaskContext.get().partitionId() << 32)
         rows: list[tuple] = []
         for batch in batches:
@@ -183,6 +195,12 @@ def pack_examples(docs: DataFrame, vocabulary: str, end_id: int, max_tokens: int
     return docs.select(F.col(id_col).cast("long"), prompt, F.col(text_col)).mapInArrow(pack, spark_schema)
 
 
+def added_tokens(path: str) -> dict[str, int]:
+    """Texts that a vocabulary file of the ``tokenizers`` library takes as one token each."""
+    with open(path, encoding="utf-8") as file:
+        return {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+
+
 def vocabulary_path() -> str:
     """The 50,000-token byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

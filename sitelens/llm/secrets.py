@@ -82,17 +82,21 @@ def _kept(rank: int, kind: str) -> Column:
     return F.filter(spans, lambda x: F.length(x["value"]) >= least)
 
 
-def pattern_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``base`` spans (start, rank, end, kind, value) in order, long ``tokens`` and the ``gaps`` between them."""
+def pattern_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole_rows: bool = False) -> DataFrame:
+    """Per document: ``base`` spans (start, rank, end, kind, value) in order, long ``tokens`` and the ``gaps`` between them.
+
+    With ``whole_rows`` the document's own columns come along as ``row``.
+    """
+    own = ["doc_id", *(["row"] if whole_rows else [])]
     text = F.coalesce(F.col(text_col), F.lit(""))
     # Runs of 16 hexadecimal digits or more are all that the hex rule keeps, so shorter ones are never listed.
     patterns = {k: (r"[0-9a-f]{16,}" if k == "hex" else p) for k, (p, _, _) in PATTERNS.items()}
-    docs = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.struct(*docs.columns).alias("row"), text.alias("text")).select(*own, "text")
     docs = docs.select("*", *(_found(F.col("text"), p).alias(f"{k}_text") for k, p in patterns.items()))
-    docs = docs.select("doc_id", _found(F.col("text"), TOKEN).alias("tokens"), _gaps(F.col("text"), TOKEN).alias("gaps"),
+    docs = docs.select(*own, _found(F.col("text"), TOKEN).alias("tokens"), _gaps(F.col("text"), TOKEN).alias("gaps"),
                        *(_placed(_gaps(F.col("text"), p), F.col(f"{k}_text")).alias(k) for k, p in patterns.items()))
     kept = [_kept(rank, kind) for rank, kind in enumerate(PATTERNS)]
-    return docs.select("doc_id", F.sort_array(F.concat(*kept)).alias("base"), "tokens", "gaps")
+    return docs.select(*own, F.sort_array(F.concat(*kept)).alias("base"), "tokens", "gaps")
 
 
 def count_names(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -132,12 +136,10 @@ def train_character_models(spans: DataFrame, names: DataFrame) -> list[float]:
     return [min(r, 0.0) if min(k // n, k % n) >= letters else r for k, r in enumerate(ratios)]
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``base`` and ``spans`` (those of the patterns, and all), arrays of
-    (start, rank, end, kind) in order of position."""
-    spans = stored(pattern_spans(docs, id_col, text_col))
-    ratios = F.lit(train_character_models(spans, count_names(docs, text_col)))
-    ratio = lambda value: F.aggregate(_pairs(_codes(value)), F.lit(0.0), lambda a, p: a + F.get(ratios, p))
+def _judged(found: DataFrame, ratios: list[float]) -> DataFrame:
+    """Pattern spans with those that the character models add: ``base`` and ``spans``."""
+    weights = F.lit(ratios)
+    ratio = lambda value: F.aggregate(_pairs(_codes(value)), F.lit(0.0), lambda a, p: a + F.get(weights, p))
     span = lambda x, rank, kind: F.struct(x["start"].alias("start"), rank.alias("rank"), x["end"].alias("end"),
                                           kind.alias("kind"))
     base = F.transform("base", lambda x: span(x, x["rank"], x["kind"]))
@@ -145,7 +147,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     apart = lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
     more = F.transform(F.filter(odd, lambda t: apart(t) & ~t["value"].rlike(UUID)),
                        lambda x: span(x, F.lit(len(PATTERNS)), F.lit("random")))
-    return spans.select("doc_id", base.alias("base"), F.sort_array(F.concat(base, more)).alias("spans"))
+    own = [c for c in found.columns if c in ("doc_id", "row")]
+    return found.select(*own, base.alias("base"), F.sort_array(F.concat(base, more)).alias("spans"))
+
+
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per document: ``base`` and ``spans`` (those of the patterns, and all), arrays of
+    (start, rank, end, kind) in order of position."""
+    found = stored(pattern_spans(docs, id_col, text_col))
+    return _judged(found, train_character_models(found, count_names(docs, text_col)))
 
 
 def span_text(spans: str) -> Column:
@@ -154,18 +164,20 @@ def span_text(spans: str) -> Column:
 
 
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mask: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every found secret replaced by ``mask``; other columns stay as they are."""
-    found = find_secrets(docs, id_col, text_col).where(F.size("spans") > 0) \
-        .select(F.col("doc_id").alias("_secret_id"), F.col("spans").alias("_spans"))
-    text = F.col(text_col)
+    """``docs`` with every found secret replaced by ``mask``; other columns stay as they are.
+
+    The models are trained first; then each row is searched and masked where it lies, without a join.
+    """
+    ratios = train_character_models(pattern_spans(docs, id_col, text_col), count_names(docs, text_col))
+    rows = _judged(pattern_spans(docs, id_col, text_col, whole_rows=True), ratios).select("row", "spans")
+    text = F.col("row")[text_col]
 
     def cut(a: Column, x: Column) -> Column:
         gap = F.substring(text, a["at"] + 1, F.greatest(x["start"] - a["at"], F.lit(0)))
         new = F.when(x["start"] >= a["at"], F.concat(a["out"], gap, F.lit(mask))).otherwise(a["out"])
         return F.struct(F.greatest(a["at"], x["end"]).alias("at"), new.alias("out"))
 
-    walked = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
+    walked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
                          lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
-    joined = docs.join(found, docs[id_col] == found["_secret_id"], "left")
-    return joined.withColumn(text_col, F.when(F.col("_spans").isNotNull(), walked).otherwise(text)) \
-        .select(docs.columns)
+    masked = F.when(F.size("spans") > 0, walked).otherwise(text)
+    return rows.select(*(masked.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
