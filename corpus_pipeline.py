@@ -7,27 +7,36 @@ its operator.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm import jobs, mixing, packing, secrets, shingle_join, toxicity
+from sitelens.llm import jobs, mixing, secrets, shingle_join, toxicity
 from sitelens.llm.common import read_corpus, stored
 
 #: Documents with at least this toxicity go.
 MAX_TOXICITY = 0.3
 
 
+def _row() -> Column:
+    """A document's columns as one, so that none clashes with what an operator adds."""
+    return F.struct("*").alias("row")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not toxic."""
-    scored = toxicity.score_toxicity(docs, jobs.toxicity_model(spark, data_dir))
-    return scored.where(F.col("toxicity") < MAX_TOXICITY).select(docs.columns)
+    scored = toxicity.score_toxicity(docs.select("text", _row()), jobs.toxicity_model(spark, data_dir))
+    return scored.where(F.col("toxicity") < MAX_TOXICITY).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of similar texts; rows that repeat an id count once."""
     groups = shingle_join.link_similar_texts(docs)
-    copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    copies = stored(groups.where("component_id <> doc_id").select("doc_id"))
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    # Only rows that share an id are compared whole; the others are picked by id alone.
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,14 +46,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))) \
-        .select(docs.columns)
+    taken = mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies")
+    times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))
+    return docs.select("doc_id", _row()).join(taken, "doc_id").select("row", times).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts as token ids in sequences of 2048."""
-    return packing.pack_examples(docs, packing.vocabulary_path(), jobs.END_ID)
+    return jobs.pack_texts(docs)
 
 
 STAGES = [
