@@ -26,8 +26,8 @@ def sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir).select(
         "doc_id", "source", "lang", (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"))
-    dimensions = {"by_source": sharding.text_rank(F.col("source")), "by_lang": sharding.text_rank(F.col("lang")),
-                  "by_size": F.col("size")}
+    docs = sharding.with_rank(sharding.with_rank(docs, "source", "source_rank"), "lang", "lang_rank")
+    dimensions = {"by_source": F.col("source_rank"), "by_lang": F.col("lang_rank"), "by_size": F.col("size")}
     return sharding.hilbert_shards(docs, "doc_id", dimensions, N_SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "curve")

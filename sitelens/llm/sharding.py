@@ -20,10 +20,11 @@ from sitelens.llm.common import stored
 BITS = 5
 
 
-def text_rank(col: Column) -> Column:
-    """The first seven bytes of a string as a number that sorts like the string."""
-    head = F.rpad(F.hex(F.substring(F.encode(F.coalesce(col, F.lit("")), "UTF-8"), 1, 7)), 14, "0")
-    return F.conv(head, 16, 10).cast("double")
+def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Adds the place of each row's whole value among the distinct values of ``column``, NULL first."""
+    ranks = rows.groupBy(F.col(column).alias("_value")).count() \
+        .select("_value", F.row_number().over(Window.orderBy("_value")).alias(name))
+    return rows.join(ranks, F.col(column).eqNullSafe(F.col("_value"))).drop("_value")
 
 
 def hilbert_index(cells: list[Column], bits: int = BITS) -> Column:
