@@ -1,4 +1,4 @@
-"""Great-circle distance and grid cells for radius searches."""
+"""Great-circle distance and bounding boxes for radius searches."""
 
 from __future__ import annotations
 
@@ -28,25 +28,6 @@ def rounded_km(distance: Column) -> Column:
     return F.bround(distance, 2)
 
 
-# Grid levels: a cell at level m spans 360 / 2**m degrees in both axes, so
-# longitude cells wrap exactly at the antimeridian.  Level 13 cells are about
-# 4.9 km tall.
-MAX_LEVEL = 13
-
-
-def cell_size_deg(level: Column) -> Column:
-    return F.lit(360.0) / F.pow(F.lit(2.0), level.cast("double"))
-
-
-def lat_cell(lat: Column, level: Column) -> Column:
-    return F.floor((lat + 90.0) / cell_size_deg(level)).cast("long")
-
-
-def lon_cell(lon: Column, level: Column) -> Column:
-    n = F.pow(F.lit(2), level).cast("long")
-    return F.pmod(F.floor((lon + 180.0) / cell_size_deg(level)).cast("long"), n)
-
-
 def search_box(lat: Column, radius_km: Column, margin_km: float = 0.005):
     """Half-extents in degrees of the box that holds a search circle.
 
@@ -61,13 +42,3 @@ def search_box(lat: Column, radius_km: Column, margin_km: float = 0.005):
     ratio = F.sin(delta) / F.cos(F.radians(lat))
     dlon = F.when(~covers_pole & (ratio < 1.0), F.degrees(F.asin(ratio)))
     return dlat, dlon, covers_pole
-
-
-def grid_level(dlat: Column, dlon: Column) -> Column:
-    """Finest level whose cells are at least half the box's larger side.
-
-    With that size a box spans at most four cells per axis.
-    """
-    span = F.greatest(dlat * 2, F.coalesce(dlon * 2, F.lit(360.0)))
-    level = F.floor(F.log2(F.lit(720.0) / span))
-    return F.least(F.greatest(level, F.lit(0)), F.lit(MAX_LEVEL)).cast("int")
