@@ -1,170 +1,196 @@
 """Removes byte strings of ``LENGTH`` bytes or more that the corpus has seen before.
 
 Every window of ``LENGTH`` bytes is represented by its smallest 50-byte hash,
-its anchor, which equal windows share wherever they lie.  Only anchors that
-occur twice or more are looked at again: hashes of all windows around them meet
-by anchor, and each window but the earliest of its kind is marked.  Marks
-overlap freely, so what goes is exactly what such windows cover.
+its anchor, which equal windows share wherever they lie.  Neighbouring windows
+with one anchor form a run.  Runs meet by anchor first: one that repeats an
+earlier run whole is settled there and then, which is nearly all that copies and
+common passages hold.  Only where runs around an anchor differ, at the edges of
+what texts share, do single windows meet, by their own hash.
+
+Both meetings work alike.  Each slice of texts settles what it can by itself and
+sends one row per anchor, or per window, so the most common passage of a corpus
+is as light for a task as any other.  What is found travels as spans.
 
 Defined results: NULL is an empty text; texts shorter than a window lose
 nothing; of equal texts the one with the smallest id is compared with the rest
-and the others go whole; an empty table gives an empty table.
+and the others go whole; a repeated row counts once, and each of its copies gets
+the same result; rows without an id are neither searched nor cut; an empty table
+gives an empty table.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.llm.common import stored
+from sitelens.llm.common import slices, stored
 from sitelens.llm.shingle_join import _TABLE, _mix, _Powers
 
 LENGTH = 100
+#: Bytes of text whose runs one task settles; more text makes more tasks.
+TASK_BYTES = 128 << 20
+
+#: ``size`` windows from ``start`` on: runs that share a ``key`` may hold equal windows, those that share
+#: their ``kind`` too are equal.  ``mixed`` marks a key for which a slice has seen more than one kind.
+RUN = np.dtype([("key", "<u8"), ("kind", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("size", "<i4"), ("mixed", "u1")])
+SPAN = np.dtype([("start", "<i4"), ("size", "<i4")])
+FOUND = "doc_id long, repeated boolean, spans binary"
+DEALT = pa.schema([("bucket", pa.int32()), ("runs", pa.binary()), ("doc_id", pa.int64()), ("repeated", pa.bool_()),
+                   ("spans", pa.binary())])
+
+
+class _Hashes:
+    """Hashes of any strings of one text, by where they start and end."""
+
+    def __init__(self, raw: np.ndarray, powers: _Powers):
+        up, self.down = powers.upto(len(raw) + 1)
+        self.total = np.concatenate([[np.uint64(0)], np.cumsum(_TABLE[raw] * up[:-1], dtype=np.uint64)])
+
+    def at(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return _mix((self.total[ends] - self.total[starts]) * self.down[starts])
 
+    def windows(self, width: int) -> np.ndarray:
+        return _mix((self.total[width:] - self.total[:-width]) * self.down[:-width])
 
-def _hashes(raw: np.ndarray, width: int, powers: _Powers) -> np.ndarray:
-    """A hash of the ``width`` bytes from each position on."""
-    up, down = powers.upto(len(raw) + 1)
-    total = np.concatenate([[np.uint64(0)], np.cumsum(_TABLE[raw] * up[:-1], dtype=np.uint64)])
-    return _mix((total[width:] - total[:-width]) * down[:len(raw) - width + 1])
 
+def _runs(doc: int, key: np.ndarray, kind: np.ndarray | int, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    runs = np.zeros(len(key), RUN)
+    runs["key"], runs["kind"], runs["doc"], runs["start"], runs["size"] = key, kind, doc, start, size
+    return runs
 
-def anchor_runs(raw: np.ndarray, powers: _Powers) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors of the windows in order, and the first window of each run of equal ones."""
-    own = low = _hashes(raw, LENGTH // 2, powers)
+
+def anchor_runs(doc: int, raw: np.ndarray, powers: _Powers) -> np.ndarray:
+    """The runs of a text by anchor; their kind is a hash of all their bytes."""
+    if len(raw) < LENGTH:
+        return np.empty(0, RUN)
+    hashes = _Hashes(raw, powers)
+    own = low = hashes.windows(LENGTH // 2)
     for step in (1, 2, 4, 8, 16, 19):
         low = np.minimum(low[:-step], low[step:])
     passed = own[:len(low) - 1] == low[:-1]  # the anchor leaves the window; an equal one further on is another
     first = np.flatnonzero(np.concatenate([[True], (low[1:] != low[:-1]) | passed]))
-    return low[first], first
+    after = np.append(first[1:], len(low))
+    return _runs(doc, low[first], hashes.at(first, after + LENGTH - 1), first, after - first)
 
 
-def _batch(columns: dict[str, list], types: list[pa.DataType]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns.values(), types)], list(columns))
+def window_runs(doc: int, raw: np.ndarray, powers: _Powers, spans: list[bytes]) -> np.ndarray:
+    """Each window of some spans of a text as a run of its own, by its hash."""
+    found = np.unique(np.frombuffer(b"".join(spans), SPAN))
+    at = np.repeat(found["start"] - np.cumsum(found["size"]) + found["size"], found["size"]) + np.arange(found["size"].sum())
+    return _runs(doc, _Hashes(raw, powers).at(at, at + LENGTH), 0, at, 1)
 
 
-def _by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    return ((b, order[i:j]) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i)
+def settle(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs in order, with three marks: equal to an earlier run; first of its kind where a key has several
+    kinds; first of its key.  The same place in the same document is never earlier than itself."""
+    runs = runs[np.lexsort((runs["start"], runs["doc"], runs["kind"], runs["key"]))]
+    new_key = np.concatenate([[True], runs["key"][1:] != runs["key"][:-1]])
+    new_kind = new_key | np.concatenate([[True], runs["kind"][1:] != runs["kind"][:-1]])
+    first = runs[np.maximum.accumulate(np.where(new_kind, np.arange(len(runs)), 0))]
+    key = np.cumsum(new_key) - 1
+    mixed = np.bincount(key, np.where(new_kind, 1, 0) + 2 * runs["mixed"])[key] > 1
+    runs["mixed"] = mixed
+    return runs, (runs["doc"] != first["doc"]) | (runs["start"] != first["start"]), new_kind & mixed, new_key
 
 
-def _raw(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+def _by_document(runs: np.ndarray, repeated: bool) -> list[tuple[int, bool, bytes]]:
+    """One row per document with its spans; runs that touch are one span."""
+    if not len(runs):
+        return []
+    runs = runs[np.lexsort((runs["start"], runs["doc"]))]
+    new_doc = np.concatenate([[True], runs["doc"][1:] != runs["doc"][:-1]])
+    ends = runs["start"] + runs["size"]
+    first = np.flatnonzero(new_doc | np.concatenate([[True], runs["start"][1:] != ends[:-1]]))
+    spans = np.empty(len(first), SPAN)
+    spans["start"], spans["size"] = runs["start"][first], ends[np.append(first[1:], len(runs)) - 1] - runs["start"][first]
+    cuts = np.flatnonzero(new_doc[first])
+    return [(int(d), repeated, s.tobytes()) for d, s in zip(runs["doc"][first][cuts], np.split(spans, cuts[1:]))]
 
 
-def _list_anchors(buckets: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = _Powers()
-        for batch in batches:
-            keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                raw = _raw(text)
-                if len(raw) >= LENGTH:
-                    keys.append(anchor_runs(raw, powers)[0])
-                    owners.append(np.full(len(keys[-1]), doc_id))
-            keys, owners = np.concatenate(keys), np.concatenate(owners)
-            rows = [(b, keys[k].tobytes(), owners[k].tobytes()) for b, k in _by_bucket(keys, buckets)]
-            if rows:
-                yield _batch(dict(zip(("bucket", "anchors", "docs"), map(list, zip(*rows)))),
-                             [pa.int32(), pa.binary(), pa.binary()])
-    return run
-
-
-def _by_document(docs: np.ndarray, values: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per document with its values packed."""
-    order = np.argsort(docs, kind="stable")
-    docs, values = docs[order], values[order]
-    first = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.empty(0, int)
-    packed = [v.tobytes() for v in np.split(values, first[1:])] if len(docs) else []
-    yield _batch({"doc_id": docs[first], "packed": packed}, [pa.int64(), pa.binary()])
+def _packed(runs: np.ndarray) -> bytes:
+    """Byte by byte instead of run by run: high bytes, mostly alike, lie together and compress well."""
+    return runs.view(np.uint8).reshape(len(runs), RUN.itemsize).T.tobytes()
 
 
-def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = [(np.frombuffer(a, np.uint64), np.frombuffer(d, np.int64)) for batch in batches
-            for _, a, d in zip(*(c.to_pylist() for c in batch.columns))]
-    if rows:
-        keys, docs = map(np.concatenate, zip(*rows))
-        order = np.argsort(keys)
-        keys, docs = keys[order], docs[order]
-        same = keys[1:] == keys[:-1]
-        twice = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-        yield from _by_document(docs[twice], keys[twice])
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(RUN.itemsize, -1).T.copy().view(RUN)[:, 0]
 
 
-def _list_windows(buckets: int):
+def _deal(list_runs: Callable[..., np.ndarray], buckets: int):
+    """Settle each slice of texts by itself; one run per key goes on to the bucket of that key."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _Powers()
-        for batch in batches:
-            for doc_id, text, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                raw = _raw(text)
-                keys, first = anchor_runs(raw, powers)
-                ends = np.append(first[1:], len(raw) - LENGTH + 1)
-                wanted = np.isin(keys, np.frombuffer(b"".join(packed), np.uint64))
-                keys, first, sizes = keys[wanted], first[wanted], (ends - first)[wanted]
-                at = np.repeat(first - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
-                hashes, keys = _hashes(raw, LENGTH, powers)[at], np.repeat(keys, sizes)
-                rows = [(b, doc_id, hashes[k].tobytes(), at[k].astype("<i4").tobytes()) for b, k in _by_bucket(keys, buckets)]
-                yield _batch(dict(zip(("bucket", "doc_id", "hashes", "starts"), map(list, zip(*rows)))),
-                             [pa.int32(), pa.int64(), pa.binary(), pa.binary()])
+        for part in (part for batch in batches for part in slices(batch, 1)):
+            runs = np.concatenate([list_runs(doc_id, _raw(text), powers, *spans) for doc_id, text, *spans
+                                   in zip(*(c.to_pylist() for c in part.columns))])
+            if not len(runs):
+                continue
+            runs, later, wanted, sent = settle(runs)
+            found = _by_document(runs[later], True) + _by_document(runs[wanted & ~sent], False)
+            runs = runs[sent]
+            bucket = (runs["key"] >> np.uint64(20)) % np.uint64(buckets)
+            order = np.lexsort((runs["start"], runs["doc"], bucket))
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            rows = [(b, _packed(runs[order[i:j]]), None, None, None) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
+            rows += [(row[0] % buckets, None, *row) for row in found]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), DEALT.types)], schema=DEALT)
     return run
 
 
-def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows that are not the earliest of their kind."""
-    rows = []
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Settle the runs of one bucket; what slices have found already passes through."""
+    packed = []
     for batch in batches:
-        for _, d, h, s in zip(*(c.to_pylist() for c in batch.columns)):
-            rows.append((np.frombuffer(h, np.uint64), np.full(len(s) // 4, d), np.frombuffer(s, "<i4")))
-    if rows:
-        hashes, docs, starts = map(np.concatenate, zip(*rows))
-        order = np.lexsort((starts, docs, hashes))
-        hashes, docs, starts = hashes[order], docs[order], starts[order]
-        later = np.concatenate([[False], hashes[1:] == hashes[:-1]])
-        yield from _by_document(docs[later], starts[later])
+        runs = batch.column(1)
+        packed += [_unpacked(r) for r in runs.drop_null().to_pylist()]
+        yield batch.filter(pc.is_null(runs)).select(["doc_id", "repeated", "spans"])
+    if packed:
+        runs, later, wanted, _ = settle(np.concatenate(packed))
+        rows = _by_document(runs[later], True) + _by_document(runs[wanted], False)
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), DEALT.types[2:])],
+                                             names=["doc_id", "repeated", "spans"])
+
+
+def _raw(text: str | None) -> np.ndarray:
+    return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for part in (part for batch in batches for part in slices(batch, 1)):
         out = []
-        for doc_id, text, is_copy, packed in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc_id, text, packed in zip(*(c.to_pylist() for c in part.columns)):
             raw = _raw(text)
             edge = np.zeros(len(raw) + 1, np.int64)
-            starts = np.frombuffer(b"".join(packed or []), "<i4")
-            if is_copy and len(raw) >= LENGTH:
-                starts = np.arange(len(raw) - LENGTH + 1)
-            np.add.at(edge, starts, 1)
-            np.add.at(edge, starts + LENGTH, -1)
+            spans = np.frombuffer(b"".join(packed or []), SPAN)
+            np.add.at(edge, spans["start"], 1)
+            np.add.at(edge, spans["start"] + spans["size"] + LENGTH - 1, -1)
             gone = np.cumsum(edge)[:-1] > 0
-            spans = int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if len(raw) else 0
-            out.append((doc_id, len(raw), int(gone.sum()), spans, raw[~gone].tobytes()))
-        names = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept")
-        yield _batch(dict(zip(names, map(list, zip(*out)))), [pa.int64()] * 4 + [pa.binary()])
+            n_spans = int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if len(raw) else 0
+            out.append((doc_id, len(raw), int(gone.sum()), n_spans, raw[~gone].tobytes()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 4 + [pa.binary()])],
+                                         names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes that are ``kept``."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    digests = stored(texts.select("doc_id", F.sha2("text", 256).alias("digest")))
-    first = digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    copies = stored(digests.join(first.where("copies > 1").withColumnRenamed("doc_id", "first"), "digest")
-                    .where("doc_id <> first").select("doc_id", F.lit(True).alias("is_copy")))
-    anchors = texts.mapInArrow(_list_anchors(buckets), "bucket int, anchors binary, docs binary") \
-        .repartitionById(buckets, "bucket").mapInArrow(_recurring, "doc_id long, packed binary")
-    lists = lambda df: df.groupBy("doc_id").agg(F.collect_list("packed").alias("packed"))
-    again = texts.join(lists(stored(anchors)), "doc_id").join(copies, "doc_id", "left_anti")
-    later = again.select("doc_id", "text", "packed") \
-        .mapInArrow(_list_windows(buckets), "bucket int, doc_id long, hashes binary, starts binary") \
-        .repartitionById(buckets, "bucket").mapInArrow(_later, "doc_id long, packed binary")
-    return texts.join(copies, "doc_id", "left").join(lists(stored(later)), "doc_id", "left") \
-        .select("doc_id", "text", "is_copy", "packed") \
+    known = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
+    n_bytes = known.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // TASK_BYTES + 1)
+
+    def met(rows: DataFrame, list_runs: Callable[..., np.ndarray]) -> DataFrame:
+        dealt = rows.mapInArrow(_deal(list_runs, buckets), "bucket int, runs binary, " + FOUND)
+        return stored(dealt.repartitionById(buckets, "bucket").mapInArrow(_meet, FOUND))
+
+    spans = lambda found: found.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+    by_run = met(known, anchor_runs)
+    by_window = met(known.join(spans(by_run.where("not repeated")), "doc_id").select("doc_id", "text", "spans"), window_runs)
+    gone = spans(by_run.where("repeated").unionByName(by_window.where("repeated")))
+    return texts.join(gone, "doc_id", "left").select("doc_id", "text", "spans") \
         .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-
-
