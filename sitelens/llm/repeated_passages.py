@@ -38,10 +38,8 @@ TASK_BYTES = 128 << 20
 #: ``size`` windows from ``start`` on: runs that share a ``key`` may hold equal windows, those that share
 #: their ``kind`` too are equal.  ``mixed`` marks a key for which a slice has seen more than one kind.
 RUN = np.dtype([("key", "<u8"), ("kind", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("size", "<i4"), ("mixed", "u1")])
-SPAN = np.dtype([("start", "<i4"), ("size", "<i4")])
-FOUND = "doc_id long, repeated boolean, spans binary"
-DEALT = pa.schema([("bucket", pa.int32()), ("runs", pa.binary()), ("doc_id", pa.int64()), ("repeated", pa.bool_()),
-                   ("spans", pa.binary())])
+#: Windows of a document that repeat earlier ones, or that have yet to meet others one by one.
+SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("size", "<i4"), ("repeated", "u1")])
 
 
 class _Hashes:
@@ -78,9 +76,9 @@ def anchor_runs(doc: int, raw: np.ndarray, powers: _Powers) -> np.ndarray:
     return _runs(doc, low[first], hashes.at(first, after + LENGTH - 1), first, after - first)
 
 
-def window_runs(doc: int, raw: np.ndarray, powers: _Powers, spans: list[bytes]) -> np.ndarray:
+def window_runs(doc: int, raw: np.ndarray, powers: _Powers, spans: bytes) -> np.ndarray:
     """Each window of some spans of a text as a run of its own, by its hash."""
-    found = np.unique(np.frombuffer(b"".join(spans), SPAN))
+    found = np.unique(np.frombuffer(spans, SPAN))
     at = np.repeat(found["start"] - np.cumsum(found["size"]) + found["size"], found["size"]) + np.arange(found["size"].sum())
     return _runs(doc, _Hashes(raw, powers).at(at, at + LENGTH), 0, at, 1)
 
@@ -98,63 +96,80 @@ def settle(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return runs, (runs["doc"] != first["doc"]) | (runs["start"] != first["start"]), new_kind & mixed, new_key
 
 
-def _by_document(runs: np.ndarray, repeated: bool) -> list[tuple[int, bool, bytes]]:
-    """One row per document with its spans; runs that touch are one span."""
-    if not len(runs):
-        return []
+def _spans(runs: np.ndarray, repeated: int) -> np.ndarray:
+    """Runs by document and place; those that touch become one span."""
     runs = runs[np.lexsort((runs["start"], runs["doc"]))]
-    new_doc = np.concatenate([[True], runs["doc"][1:] != runs["doc"][:-1]])
     ends = runs["start"] + runs["size"]
-    first = np.flatnonzero(new_doc | np.concatenate([[True], runs["start"][1:] != ends[:-1]]))
-    spans = np.empty(len(first), SPAN)
-    spans["start"], spans["size"] = runs["start"][first], ends[np.append(first[1:], len(runs)) - 1] - runs["start"][first]
-    cuts = np.flatnonzero(new_doc[first])
-    return [(int(d), repeated, s.tobytes()) for d, s in zip(runs["doc"][first][cuts], np.split(spans, cuts[1:]))]
+    apart = (runs["doc"][1:] != runs["doc"][:-1]) | (runs["start"][1:] != ends[:-1])
+    first = np.flatnonzero(np.concatenate([[True], apart])[:len(runs)])
+    spans = np.zeros(len(first), SPAN)
+    spans["doc"], spans["start"], spans["repeated"] = runs["doc"][first], runs["start"][first], repeated
+    spans["size"] = ends[np.append(first[1:], len(runs)) - 1] - spans["start"] if len(runs) else 0
+    return spans
 
 
-def _packed(runs: np.ndarray) -> bytes:
-    """Byte by byte instead of run by run: high bytes, mostly alike, lie together and compress well."""
-    return runs.view(np.uint8).reshape(len(runs), RUN.itemsize).T.tobytes()
+def _packed(items: np.ndarray) -> bytes:
+    """Byte by byte instead of item by item: high bytes, mostly alike, lie together and compress well."""
+    return items.view(np.uint8).reshape(len(items), items.itemsize).T.tobytes()
 
 
-def _unpacked(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(RUN.itemsize, -1).T.copy().view(RUN)[:, 0]
+def _unpacked(packed: list[bytes], kind: np.dtype) -> np.ndarray:
+    return np.concatenate([np.empty(0, kind), *(np.frombuffer(p, np.uint8).reshape(kind.itemsize, -1).T.copy().view(kind)[:, 0]
+                                                for p in packed)])
+
+
+def _dealt(items: np.ndarray, by: str, buckets: int) -> Iterator[tuple[int, bytes]]:
+    """Items packed by bucket, which is the same for items that are equal in ``by``."""
+    bucket = (_mix(items[by].view(np.uint64)) >> np.uint64(20)) % np.uint64(buckets)
+    order = np.lexsort((items["start"], items["doc"], bucket))
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    return ((b, _packed(items[order[i:j]])) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i)
+
+
+def _batch(rows: list[tuple], **types: pa.DataType) -> Iterator[pa.RecordBatch]:
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.values())], list(types))
 
 
 def _deal(list_runs: Callable[..., np.ndarray], buckets: int):
-    """Settle each slice of texts by itself; one run per key goes on to the bucket of that key."""
+    """Settle each slice of texts by itself; one run per key goes on to the bucket of that key, and spans found
+    already to that of their document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = _Powers()
         for part in (part for batch in batches for part in slices(batch, 1)):
             runs = np.concatenate([list_runs(doc_id, _raw(text), powers, *spans) for doc_id, text, *spans
                                    in zip(*(c.to_pylist() for c in part.columns))])
-            if not len(runs):
-                continue
-            runs, later, wanted, sent = settle(runs)
-            found = _by_document(runs[later], True) + _by_document(runs[wanted & ~sent], False)
-            runs = runs[sent]
-            bucket = (runs["key"] >> np.uint64(20)) % np.uint64(buckets)
-            order = np.lexsort((runs["start"], runs["doc"], bucket))
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = [(b, _packed(runs[order[i:j]]), None, None, None) for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])) if j > i]
-            rows += [(row[0] % buckets, None, *row) for row in found]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), DEALT.types)], schema=DEALT)
+            if len(runs):
+                runs, later, wanted, sent = settle(runs)
+                found = np.concatenate([_spans(runs[later], 1), _spans(runs[wanted & ~sent], 0)])
+                rows = [(b, r, None) for b, r in _dealt(runs[sent], "key", buckets)]
+                yield from _batch(rows + [(b, None, s) for b, s in _dealt(found, "doc", buckets)],
+                                  bucket=pa.int32(), runs=pa.binary(), spans=pa.binary())
     return run
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meet(buckets: int):
     """Settle the runs of one bucket; what slices have found already passes through."""
-    packed = []
-    for batch in batches:
-        runs = batch.column(1)
-        packed += [_unpacked(r) for r in runs.drop_null().to_pylist()]
-        yield batch.filter(pc.is_null(runs)).select(["doc_id", "repeated", "spans"])
-    if packed:
-        runs, later, wanted, _ = settle(np.concatenate(packed))
-        rows = _by_document(runs[later], True) + _by_document(runs[wanted], False)
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), DEALT.types[2:])],
-                                             names=["doc_id", "repeated", "spans"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = []
+        for batch in batches:
+            packed += batch.column(1).drop_null().to_pylist()
+            yield batch.filter(pc.is_valid(batch.column(2))).select(["bucket", "spans"])
+        if packed:
+            runs, later, wanted, _ = settle(_unpacked(packed, RUN))
+            found = np.concatenate([_spans(runs[later], 1), _spans(runs[wanted], 0)])
+            yield from _batch(list(_dealt(found, "doc", buckets)), bucket=pa.int32(), spans=pa.binary())
+    return run
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All spans of a document in at most two rows: repeated windows, and windows yet to meet."""
+    found = _unpacked([s for batch in batches for s in batch.column(1).to_pylist()], SPAN)
+    for repeated in (0, 1):
+        spans = _spans(found[found["repeated"] == repeated], repeated)
+        cuts = np.flatnonzero(np.diff(spans["doc"])) + 1
+        yield from _batch([(int(s["doc"][0]), bool(repeated), s.tobytes()) for s in np.split(spans, cuts) if len(s)],
+                          doc_id=pa.int64(), repeated=pa.bool_(), spans=pa.binary())
 
 
 def _raw(text: str | None) -> np.ndarray:
@@ -173,8 +188,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gone = np.cumsum(edge)[:-1] > 0
             n_spans = int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if len(raw) else 0
             out.append((doc_id, len(raw), int(gone.sum()), n_spans, raw[~gone].tobytes()))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 4 + [pa.binary()])],
-                                         names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        yield from _batch(out, doc_id=pa.int64(), n_bytes=pa.int64(), n_removed=pa.int64(), n_spans=pa.int64(), kept=pa.binary())
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,12 +199,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_bytes // TASK_BYTES + 1)
 
     def met(rows: DataFrame, list_runs: Callable[..., np.ndarray]) -> DataFrame:
-        dealt = rows.mapInArrow(_deal(list_runs, buckets), "bucket int, runs binary, " + FOUND)
-        return stored(dealt.repartitionById(buckets, "bucket").mapInArrow(_meet, FOUND))
+        dealt = rows.mapInArrow(_deal(list_runs, buckets), "bucket int, runs binary, spans binary")
+        found = dealt.repartitionById(buckets, "bucket").mapInArrow(_meet(buckets), "bucket int, spans binary")
+        return stored(found.repartitionById(buckets, "bucket")
+                      .mapInArrow(_by_document, "doc_id long, repeated boolean, spans binary"))
 
-    spans = lambda found: found.groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
     by_run = met(known, anchor_runs)
-    by_window = met(known.join(spans(by_run.where("not repeated")), "doc_id").select("doc_id", "text", "spans"), window_runs)
-    gone = spans(by_run.where("repeated").unionByName(by_window.where("repeated")))
+    by_window = met(known.join(by_run.where("not repeated"), "doc_id").select("doc_id", "text", "spans"), window_runs)
+    gone = by_run.unionByName(by_window).where("repeated").groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
     return texts.join(gone, "doc_id", "left").select("doc_id", "text", "spans") \
         .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -62,7 +62,6 @@ def test_a_slice_sends_one_run_per_anchor():
 
     passage = "".join(f"{k * k} " for k in range(200))
     batch = pa.record_batch({"doc_id": list(range(300)), "text": [f"{k} {passage}" for k in range(300)]})
-    sent = [rp._unpacked(r) for out in rp._deal(rp.anchor_runs, 4)(iter([batch]))
-            for r in out.column(1).drop_null().to_pylist()]
-    keys = np.concatenate(sent)["key"]
+    sent = [r for out in rp._deal(rp.anchor_runs, 4)(iter([batch])) for r in out.column(1).drop_null().to_pylist()]
+    keys = rp._unpacked(sent, rp.RUN)["key"]
     assert len(keys) == len(set(keys.tolist())) < 400
