@@ -56,14 +56,17 @@ class Mining:
     def sentiments(self) -> DataFrame:
         return self.inp.reusable(tm.sentence_sentiment(self.annotated, self.sentences))
 
+    @cached_property
+    def nouns(self) -> DataFrame:
+        return self.inp.reusable(tm.scored_nouns(self.annotated, self.sentiments))
+
     @cached_property
     def mentions(self) -> DataFrame:
-        return tm.feature_mentions(self.inp.members, self.features, self.annotated)
+        return tm.feature_mentions(self.inp.members, self.features, self.nouns)
 
     @cached_property
     def signed(self) -> DataFrame:
-        return tm.negation_flip(self.mentions, tm.child_flags(self.annotated), self.sentiments,
-                                self.negation)
+        return tm.negation_flip(self.mentions, self.negation)
 
     @cached_property
     def opinions(self) -> DataFrame:
@@ -128,7 +131,7 @@ def approx_noun_frequencies_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def feature_mentions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Mining(spark, data_dir)
-    return (m.mentions.join(m.sentiments, ["doc_key", "sent_idx"])
+    return (m.mentions.join(m.sentiments.drop("sentiment"), ["doc_key", "sent_idx"])
             .select("search_id", "cohort", "business_id", "doc_key", "sent_idx", "tok_idx",
                     "feature", "sentence", "sentiment"))
 

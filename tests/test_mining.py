@@ -63,6 +63,17 @@ def test_head_is_nearest_noun(spark, lexicon):
     assert heads["not"] == 1 and heads["great"] == 1 and heads["rude"] == 7 and heads["pizza"] is None
 
 
+def test_nouns_carry_the_score_and_flags_of_their_sentence(spark, lexicon):
+    docs = spark.createDataFrame([("d", "b", "The pizza was not great. The staff was here.")],
+                                 "doc_key string, business_id string, text string")
+    sents = tm.split_sentences(docs)
+    ann = tm.annotate_tokens(tm.tokenize(sents), lexicon)
+    got = {r.lemma: (r.has_opinion_child, r.has_negation_child, r.sentiment)
+           for r in tm.scored_nouns(ann, tm.sentence_sentiment(ann, sents)).collect()}
+    assert got["staff"] == (None, None, 0.0)
+    assert got["pizza"][:2] == (True, True) and got["pizza"][2] < 0
+
+
 @pytest.fixture(scope="module")
 def mined(spark, sf001):
     m = mining_jobs.Mining(spark, sf001)

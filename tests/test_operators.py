@@ -108,15 +108,12 @@ def test_select_features_example(spark):
 
 
 def test_negation_flip_carries_through_sentence(spark):
-    mentions = spark.createDataFrame([(1, "top", "d", 0, t, "f") for t in (1, 3, 5, 7)],
+    flags = {1: (None, None), 3: (True, True), 5: (True, False), 7: (True, True)}
+    mentions = spark.createDataFrame([(1, "top", "d", 0, t, "f", *f, 0.6) for t, f in flags.items()],
                                      "search_id long, cohort string, doc_key string, sent_idx int, "
-                                     "tok_idx int, feature string")
-    flags = spark.createDataFrame([("d", 0, 3, True, True), ("d", 0, 7, True, True)],
-                                  "doc_key string, sent_idx int, tok_idx int, has_opinion_child boolean, "
-                                  "has_negation_child boolean")
-    sent = spark.createDataFrame([("d", 0, "s", 0.6)], "doc_key string, sent_idx int, sentence string, "
-                                                       "sentiment double")
-    got = [r.sentiment for r in text_mining.negation_flip(mentions, flags, sent).orderBy("tok_idx").collect()]
+                                     "tok_idx int, feature string, has_opinion_child boolean, "
+                                     "has_negation_child boolean, sentiment double")
+    got = [r.sentiment for r in text_mining.negation_flip(mentions).orderBy("tok_idx").collect()]
     assert got == [0.6, -0.6, -0.6, 0.6]
 
 
