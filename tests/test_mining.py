@@ -63,6 +63,19 @@ def test_head_is_nearest_noun(spark, lexicon):
     assert heads["not"] == 1 and heads["great"] == 1 and heads["rude"] == 7 and heads["pizza"] is None
 
 
+def test_tokens_are_annotated_without_a_shuffle(spark, lexicon):
+    texts = ["WOW but the pizza was not great and the staff rude.", "Here it is.", "Pizza.", "!"]
+    docs = spark.createDataFrame([(f"d{i}", "b", t) for i, t in enumerate(texts)], "doc_key string, business_id string, text string")
+    ann = tm.annotate_tokens(tm.tokenize(tm.split_sentences(docs)), lexicon)
+    assert "Exchange" not in ann._jdf.queryExecution().executedPlan().toString()
+    rows = {(r.doc_key, r.tok_idx): r for r in ann.collect()}
+    assert [rows["d0", i].head_idx for i in range(11)] == [3, 3, 3, None, 3, 3, 3, 9, 9, None, 9]
+    assert [rows["d1", i].head_idx for i in range(4)] == [None] * 4 and rows["d2", 0].pos == "NOUN"
+    first, great = rows["d0", 0], rows["d0", 6]
+    assert first.emphasised and first.prev1 is None and first.but_idx == 1
+    assert (great.prev1, great.prev2, great.prev3, great.emphasised) == ("not", "was", "pizza", False)
+
+
 def test_nouns_carry_the_score_and_flags_of_their_sentence(spark, lexicon):
     docs = spark.createDataFrame([("d", "b", "The pizza was not great. The staff was here.")],
                                  "doc_key string, business_id string, text string")
