@@ -21,6 +21,9 @@ REPORT_SCHEMA = ("search_id bigint, status string, market_size bigint, open_coun
 # checkpoints unreadable gets a new version, so restarts never mix layouts.
 STREAM_LAYOUT = "v1"
 
+# Files that one micro-batch takes; each batch has a fixed cost, so one file at a time is slow.
+FILES_PER_BATCH = 32
+
 
 def _dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
     base = output_dir(spark, "streams", STREAM_LAYOUT, name, data_key(data_dir))
@@ -32,7 +35,7 @@ def stream_review_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     table, quarantine, checkpoint = _dirs(spark, data_dir, "review_ingest")
     inp = Inputs(spark, data_dir)
-    q = rs.start_review_ingest(rs.review_stream(spark, data_dir), inp.table("business"),
+    q = rs.start_review_ingest(rs.review_stream(spark, data_dir, files_per_trigger=FILES_PER_BATCH), inp.table("business"),
                                table, quarantine, checkpoint)
     q.awaitTermination()
     return rs.read_batches(spark, table, schemas.REVIEWS)
@@ -41,7 +44,7 @@ def stream_review_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_business_review_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     table, _, checkpoint = _dirs(spark, data_dir, "review_stats")
-    q = rs.start_review_stats(rs.review_stream(spark, data_dir), table, checkpoint)
+    q = rs.start_review_stats(rs.review_stream(spark, data_dir, files_per_trigger=FILES_PER_BATCH), table, checkpoint)
     q.awaitTermination()
     return rs.read_review_stats(spark, table)
 
@@ -50,7 +53,7 @@ def stream_search_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     table, quarantine, checkpoint = _dirs(spark, data_dir, "search_reports")
     inp = Inputs(spark, data_dir)
-    q = ss.start_search_reports(ss.search_stream(spark, data_dir), inp.table("business"),
+    q = ss.start_search_reports(ss.search_stream(spark, data_dir, files_per_trigger=FILES_PER_BATCH), inp.table("business"),
                                 inp.table("gazetteer"), inp.table("saved_opinions"),
                                 table, quarantine, checkpoint)
     q.awaitTermination()

@@ -20,11 +20,13 @@ from sitelens import schemas
 
 def review_stream(spark: SparkSession, source_dir: str, file_glob: str = "reviews*.parquet",
                   files_per_trigger: int = 1) -> DataFrame:
-    """Reviews arriving as Parquet files in ``source_dir``, in delivery order."""
+    """Reviews arriving as Parquet files in ``source_dir``, in delivery order.
+
+    A name that fits ``file_glob`` may be a file or a folder of files.
+    """
     return (spark.readStream.schema(schemas.REVIEWS)
-            .option("pathGlobFilter", file_glob)
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source_dir))
+            .parquet(os.path.join(source_dir, file_glob)))
 
 
 def _batch_path(table: str, batch_id: int) -> str:

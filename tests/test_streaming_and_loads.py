@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sitelens import schemas
-from sitelens.plans import load_jobs
+from sitelens.plans import load_jobs, stream_jobs
 from sitelens.sources import loaders
 from sitelens.sources.tables import read_table
 from sitelens.streaming import reviews as rs
@@ -100,3 +100,17 @@ def test_search_reports_stream_matches_batch(spark, sf001, tmp_path):
     streamed = sorted(tuple(r) for r in spark.read.parquet(out).drop("batch").collect())
     batch = sorted(tuple(r) for r in report_jobs.market_report(spark, sf001, str(tmp_path / "batch")).collect())
     assert streamed == batch
+
+
+def _folders(spark, source: str, target, names) -> str:
+    """A data folder whose tables are folders of two files each."""
+    for name in names:
+        read_table(spark, source, name).repartition(2).write.parquet(str(target / f"{name}.parquet"))
+    return str(target)
+
+
+def test_review_stats_stream_reads_tables_of_many_files(spark, sf001, tmp_path):
+    data = _folders(spark, sf001, tmp_path, ["reviews"])
+    stats = {r.business_id: r.n_reviews for r in stream_jobs.stream_business_review_stats_job(spark, data).collect()}
+    reviews = read_table(spark, sf001, "reviews").dropDuplicates(["review_id"])
+    assert stats == {r.business_id: r["count"] for r in reviews.groupBy("business_id").count().collect()}
