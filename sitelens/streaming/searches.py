@@ -15,10 +15,10 @@ from sitelens.sources.workspace import shared_dir, temporary_table
 
 def search_stream(spark: SparkSession, source_dir: str, file_glob: str = "searches*.parquet",
                   files_per_trigger: int = 1) -> DataFrame:
+    """Search posts arriving as Parquet files, or folders of them, in ``source_dir``."""
     return (spark.readStream.schema(schemas.SEARCHES)
-            .option("pathGlobFilter", file_glob)
             .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source_dir))
+            .parquet(os.path.join(source_dir, file_glob)))
 
 
 def start_search_reports(posts: DataFrame, business: DataFrame, gazetteer: DataFrame,

@@ -114,3 +114,10 @@ def test_review_stats_stream_reads_tables_of_many_files(spark, sf001, tmp_path):
     stats = {r.business_id: r.n_reviews for r in stream_jobs.stream_business_review_stats_job(spark, data).collect()}
     reviews = read_table(spark, sf001, "reviews").dropDuplicates(["review_id"])
     assert stats == {r.business_id: r["count"] for r in reviews.groupBy("business_id").count().collect()}
+
+
+def test_search_reports_stream_reads_tables_of_many_files(spark, sf001, tmp_path):
+    data = _folders(spark, sf001, tmp_path, ["searches", "business", "gazetteer", "saved_opinions"])
+    got = sorted(r.search_id for r in stream_jobs.stream_search_reports_job(spark, data).collect())
+    good, _ = loaders.load_searches(read_table(spark, sf001, "searches"))
+    assert got == sorted(r.search_id for r in good.collect())
