@@ -121,3 +121,9 @@ def test_search_reports_stream_reads_tables_of_many_files(spark, sf001, tmp_path
     got = sorted(r.search_id for r in stream_jobs.stream_search_reports_job(spark, data).collect())
     good, _ = loaders.load_searches(read_table(spark, sf001, "searches"))
     assert got == sorted(r.search_id for r in good.collect())
+
+
+def test_review_ingest_stream_reads_tables_of_many_files(spark, sf001, tmp_path):
+    data = _folders(spark, sf001, tmp_path, ["reviews", "business"])
+    got = sorted(r.review_id for r in stream_jobs.stream_review_ingest_job(spark, data).collect())
+    assert got == _expected_reviews(spark, sf001)
