@@ -102,6 +102,24 @@ def test_opinions_use_selected_features_and_sentence_scores(mined):
     assert set(ops.sentiment.abs().round(4)) <= magnitudes
 
 
+def test_mentions_are_shuffled_once_for_flips_and_texts(spark):
+    mentions = spark.createDataFrame([(1, "top", "b", "d", 0, 2, "pizza", True, True, 0.5)], """search_id long, cohort string,
+        business_id string, doc_key string, sent_idx int, tok_idx int, feature string, has_opinion_child boolean,
+        has_negation_child boolean, sentiment double""")
+    docs = spark.createDataFrame([("d", "tip", 1, None, 2)], "doc_key string, source string, source_rank int, doc_id string, copies long")
+    sents = spark.createDataFrame([("d", 0, "No good pizza.")], "doc_key string, sent_idx int, sentence string")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ops = tm.opinions(tm.negation_flip(mentions), docs, sents)
+        plan = ops._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    # One exchange for the mentions, two for sentences and one for documents.
+    assert plan.count("Exchange hashpartitioning") == 4
+    assert sorted((r._copy, r.sentence, r.sentiment) for r in ops.collect()) == [(1, "No good pizza.", -0.5), (2, "No good pizza.", -0.5)]
+
+
 def test_search_keywords_brute_force(spark, mined):
     m, ops, _, _ = mined
     got = mining_jobs.search_keywords(m.opinions).toPandas()
