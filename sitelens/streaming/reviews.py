@@ -39,16 +39,21 @@ def start_review_ingest(reviews: DataFrame, business: DataFrame, table: str, qua
 
     Each micro-batch splits its new reviews against the static business
     listing (semi and anti join) and overwrites its own batch folder in the
-    review table and in the quarantine.
+    review table and in the quarantine.  The batch is kept between the two
+    writes, so its files are read, and the state is changed, only once.
     """
     ids = business.select("business_id")
     fresh = reviews.dropDuplicates(["review_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.join(ids, "business_id", "left_semi").write.mode("overwrite") \
-            .parquet(_batch_path(table, batch_id))
-        batch.join(ids, "business_id", "left_anti").write.mode("overwrite") \
-            .parquet(_batch_path(quarantine, batch_id))
+        batch.persist()
+        try:
+            batch.join(ids, "business_id", "left_semi").write.mode("overwrite") \
+                .parquet(_batch_path(table, batch_id))
+            batch.join(ids, "business_id", "left_anti").write.mode("overwrite") \
+                .parquet(_batch_path(quarantine, batch_id))
+        finally:
+            batch.unpersist()
 
     writer = fresh.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -127,3 +127,11 @@ def test_review_ingest_stream_reads_tables_of_many_files(spark, sf001, tmp_path)
     data = _folders(spark, sf001, tmp_path, ["reviews", "business"])
     got = sorted(r.review_id for r in stream_jobs.stream_review_ingest_job(spark, data).collect())
     assert got == _expected_reviews(spark, sf001)
+
+
+def test_review_ingest_changes_its_state_once_per_batch(spark, sf001, tmp_path):
+    table, quarantine, checkpoint = (str(tmp_path / n) for n in ("table", "quarantine", "checkpoint"))
+    q = rs.start_review_ingest(rs.review_stream(spark, sf001), read_table(spark, sf001, "business"), table, quarantine, checkpoint)
+    q.awaitTermination()
+    kept = sum(p.stateOperators[0].numRowsUpdated for p in q.recentProgress)
+    assert kept == read_table(spark, sf001, "reviews").select("review_id").distinct().count()
