@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitelens.functions import tokens as TK
+from sitelens.operators import cohorts
 from sitelens.operators import text_mining as tm
 from sitelens.plans import mining_jobs
 
@@ -166,3 +167,17 @@ def test_sentences_go_on_after_abbreviations_of_the_corpus(spark):
     assert got["d0"] == ["We saw Dr. Smith today.", "He fixed it, e.g. my knee.", "It was ok.", "Then we left.", "We paid 0 euros."]
     assert got["d33"] == ["Ask for Dr. Jones!", "The end came with the Dr.", "Nice."]
     assert tm.find_abbreviations(docs.limit(0)) == []
+
+
+def test_searches_with_equal_cohorts_share_their_rows(spark):
+    rows = [(1, "top", "a"), (1, "top", "b"), (2, "top", "b"), (2, "top", "a"), (2, "bottom", "a"), (3, "top", "a"), (3, "bottom", "a")]
+    shared = cohorts.shared_cohorts(spark.createDataFrame(rows, "search_id long, cohort string, business_id string"))
+    assert sorted(tuple(r) for r in shared.collect()) == [(1, "top", 1), (2, "bottom", 2), (2, "top", 1), (3, "bottom", 2), (3, "top", 3)]
+    found = spark.createDataFrame([(1, "top", "x"), (2, "bottom", "y")], "search_id long, cohort string, lemma string")
+    given = cohorts.to_sharing_searches(found, shared)
+    assert sorted(tuple(r) for r in given.collect()) == [(1, "top", "x"), (2, "bottom", "y"), (2, "top", "x"), (3, "bottom", "y")]
+
+
+def test_mentions_are_found_once_for_equal_cohorts(mined):
+    m, *_ = mined
+    assert m.shared_mentions.count() < m.mentions.count()
