@@ -235,3 +235,28 @@ def test_suggestions_come_from_an_index_of_suffixes(spark):
     assert got == {(k, c) for k, t in enumerate(typed) for c in cities if t and c and t.lower() in c.lower()}
     heads = cities_df.select(F.explode(searches._suffix_heads(F.lower("city"))))
     assert heads.where(F.length("col") > 0).count() <= sum(len(c or "") for c in cities) + 2
+
+
+def test_disjoint_bottom_compares_only_the_lowest_with_the_top(spark):
+    m = spark.createDataFrame([(1, f"b{i:02d}", float(i % 7)) for i in range(40)], "search_id long, business_id string, ratings double")
+    lowest = cohorts.bottom_businesses(m, 3, disjoint=True)
+    assert "row_number(), 6, Partial" in lowest._jdf.queryExecution().executedPlan().toString()
+    assert [r.business_id for r in lowest.orderBy("rank").collect()] == ["b00", "b07", "b14"]
+
+
+def test_cohorts_without_a_radius_rank_many_businesses_of_one_text(spark):
+    ratings = lambda i: None if i % 50 == 0 else float(i * 37 % 101)
+    rows = [(f"b{i:03d}", None, None, ("Pizza", "Pizza, Bars", None)[i % 3], ratings(i), 1) for i in range(400)]
+    biz = spark.createDataFrame(rows, "business_id string, latitude double, longitude double, categories string, stars double, review_count int")
+    typed = spark.createDataFrame([(1, "pizza", None, None), (2, None, None, None)],
+                                  "search_id long, category_pattern string, place string, radius_km double")
+    located = spark.createDataFrame([], "search_id long, resolved boolean, lat double, lon double")
+    for disjoint in (False, True):
+        got = market.market_cohorts(typed, located, biz, 3, disjoint).collect()
+        for search in (1, 2):
+            held = [(r[4], r[0]) for r in rows if search == 2 or r[3]]
+            order = lambda sign: [b for _, b in sorted((float("inf") if v is None else sign * v, b) for v, b in held)]
+            top = order(-1)[:3]
+            bottom = [b for b in order(1) if not disjoint or b not in top][:3]
+            for cohort, expected in (("top", top), ("bottom", bottom)):
+                assert [r.business_id for r in sorted((r for r in got if (r.search_id, r.cohort) == (search, cohort)), key=lambda r: r.position)] == expected
