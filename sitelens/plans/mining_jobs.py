@@ -109,7 +109,7 @@ def _sentences_of(documents: DataFrame) -> DataFrame:
 
 def cohort_feedback_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return tm.cohort_feedback(inp.members, inp.table("reviews"), inp.table("tips"))
+    return inp.to_searches(tm.cohort_feedback(inp.distinct_members, inp.table("reviews"), inp.table("tips")))
 
 
 def split_sentences_job(spark: SparkSession, data_dir: str) -> DataFrame:
