@@ -181,3 +181,8 @@ def test_searches_with_equal_cohorts_share_their_rows(spark):
 def test_mentions_are_found_once_for_equal_cohorts(mined):
     m, *_ = mined
     assert m.shared_mentions.count() < m.mentions.count()
+
+
+def test_flips_are_found_once_for_equal_cohorts(mined):
+    m, *_ = mined
+    assert m.shared_signed.where("flipped").count() < m.signed.where("flipped").count()
