@@ -4,7 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from sitelens.operators import market
+from sitelens.operators import cohorts, market
+
+
+def test_others_need_no_shuffle_of_the_market(spark):
+    ratings = [None, 0.0, 1.0, 1.0, 1.0, 2.0, float("nan"), None, 2.0, 1.0]
+    rows = [(s, f"b{(7 * k) % 10}", r) for s in (1, 2) for k, r in enumerate(ratings[:10 - 5 * (s - 1)])]
+    m = spark.createDataFrame(rows, "search_id long, business_id string, ratings double")
+    members = cohorts.cohort_members(m, 3)
+    got = cohorts.others(m, members)
+    want = m.join(members, ["search_id", "business_id"], "left_anti")
+    key = lambda df: sorted((r.search_id, r.business_id) for r in df.collect())
+    assert key(got) == key(want) and key(got)
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = cohorts.others(m, spark.createDataFrame(members.collect(), members.schema))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert "SortMergeJoin" not in plan
 
 
 def _tasks_with_rows(df) -> int:
