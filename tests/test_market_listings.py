@@ -35,3 +35,19 @@ def test_a_common_category_is_spread_over_tasks(spark):
     got = market.category_filter(searches, business)
     assert got.count() == 200 * 50
     assert _tasks_with_rows(got) > 4
+
+
+def test_equal_circles_are_ranked_once_and_given_to_every_search(spark):
+    business = spark.range(30).select(
+        F.format_string("b%02d", "id").alias("business_id"), (F.col("id") * 0.001).alias("latitude"), F.lit(0.0).alias("longitude"),
+        F.lit("Food").alias("categories"), F.lit(1).alias("is_open"), F.lit(1.0).alias("stars"), F.col("id").alias("review_count"))
+    typed = spark.createDataFrame([(k, None, "x", 1.0 if k < 4 else 2.0) for k in range(6)],
+                                  "search_id long, category_pattern string, place string, radius_km double")
+    located = spark.range(6).select(F.col("id").alias("search_id"), F.lit(0.0).alias("lat"), F.lit(0.0).alias("lon"), F.lit(True).alias("resolved"))
+    got = {}
+    for r in market.market_cohorts(typed, located, business, 2).collect():
+        got.setdefault(r.search_id, set()).add((r.cohort, r.business_id, r.position))
+    # Distances are rounded: 1.0008 km is within 1 km.
+    near = {("top", "b09", 1), ("top", "b08", 2), ("bottom", "b00", 1), ("bottom", "b01", 2)}
+    wide = {("top", "b18", 1), ("top", "b17", 2), ("bottom", "b00", 1), ("bottom", "b01", 2)}
+    assert got == {k: near if k < 4 else wide for k in range(6)}
