@@ -51,3 +51,18 @@ def test_equal_circles_are_ranked_once_and_given_to_every_search(spark):
     near = {("top", "b09", 1), ("top", "b08", 2), ("bottom", "b00", 1), ("bottom", "b01", 2)}
     wide = {("top", "b18", 1), ("top", "b17", 2), ("bottom", "b00", 1), ("bottom", "b01", 2)}
     assert got == {k: near if k < 4 else wide for k in range(6)}
+
+
+def test_members_are_listed_with_the_distance_of_their_market(spark):
+    business = spark.range(20).select(
+        F.format_string("b%02d", "id").alias("business_id"), F.when(F.col("id") != 3, F.col("id") * 0.01).alias("latitude"),
+        F.lit(179.99).alias("longitude"), F.lit("Food").alias("categories"), F.lit(1.0).alias("stars"), F.col("id").alias("review_count"))
+    typed = spark.createDataFrame([(1, None, "x", 12.5), (2, "food", "x", None), (3, None, "lost", 5.0)],
+                                  "search_id long, category_pattern string, place string, radius_km double")
+    located = spark.createDataFrame([(1, 0.0, -179.99, True), (2, 0.0, -179.99, True), (3, None, None, False)],
+                                    "search_id long, lat double, lon double, resolved boolean")
+    rows = market.search_market(typed, located, business, details=("latitude", "longitude"))
+    want = sorted((r.search_id, r.business_id, r.distance_km or -1.0) for r in rows.collect())
+    got = market.with_distances(rows.drop("distance_km"), typed, located).collect()
+    assert sorted((r.search_id, r.business_id, r.distance_km or -1.0) for r in got) == want
+    assert {r[0] for r in want} == {1, 2} and {r[2] for r in want if r[0] == 2} == {-1.0}
