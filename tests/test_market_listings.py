@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from sitelens.operators import cohorts, market
+from sitelens.operators import cohorts, market, products
 
 
 def test_others_need_no_shuffle_of_the_market(spark):
@@ -66,3 +66,13 @@ def test_members_are_listed_with_the_distance_of_their_market(spark):
     got = market.with_distances(rows.drop("distance_km"), typed, located).collect()
     assert sorted((r.search_id, r.business_id, r.distance_km or -1.0) for r in got) == want
     assert {r[0] for r in want} == {1, 2} and {r[2] for r in want if r[0] == 2} == {-1.0}
+
+
+def test_searches_around_one_place_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(products, "SLICE_PAIRS", 500)
+    monkeypatch.setattr(products, "TASK_PAIRS", 500)
+    business = spark.range(200).select(F.col("id").cast("string").alias("business_id"), F.lit(1.0).alias("latitude"), F.lit(1.0).alias("longitude"))
+    centres = spark.range(50).select(F.col("id").alias("search_id"), F.lit(1.0).alias("lat"), F.lit(1.0).alias("lon"), F.lit(2.0).alias("radius_km"))
+    got = market.radius_join(centres, business)
+    assert got.distinct().count() == got.count() == 200 * 50
+    assert _tasks_with_rows(got) > 4
